@@ -40,7 +40,8 @@ def with_next_row(df: DataFrame, order: Sequence[str], carry: Sequence[str], pre
         F.lead(F.lit(True)).over(w).isNull().alias("_last_in_range"),
         *[F.lead(c).over(w).alias(f"{prefix}{c}") for c in carry],
     )
-    firsts = ranged.groupBy("_range").agg(F.min(F.struct(*order, *carry)).alias("_first"))
+    extra = [c for c in carry if c not in order]
+    firsts = ranged.groupBy("_range").agg(F.min(F.struct(*order, *extra)).alias("_first"))
     # One row per non-empty range: bounded by the number of ranges, so one task is fine.
     following = firsts.select("_range", F.lead("_first").over(Window.orderBy("_range")).alias("_following"))
     out = within.join(F.broadcast(following), "_range", "left")

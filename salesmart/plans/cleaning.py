@@ -64,10 +64,11 @@ def card_rows_kept(raw: DataFrame) -> DataFrame:
     return filter_allowlist(raw, "card_provider", rules.CARD_PROVIDERS)
 
 
-def card_values(kept: DataFrame, errors: str = "raise") -> DataFrame:
-    """Cleaned card values of kept rows, before deduplication."""
+def card_values(kept: DataFrame, errors: str = "raise", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned card values of kept rows, before deduplication; ``carry`` columns pass through."""
     number = strip_characters(F.col("card_number"), r"\?")
     return kept.select(
+        *carry,
         number.alias("card_number"),
         luhn_valid(number).alias("valid_card_number"),
         F.col("expiry_date"),
@@ -156,8 +157,10 @@ def date_rows_kept(raw: DataFrame) -> DataFrame:
     return filter_allowlist(raw, "time_period", rules.TIME_PERIODS)
 
 
-def date_values(kept: DataFrame, errors: str = "raise") -> DataFrame:
+def date_values(kept: DataFrame, errors: str = "raise", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed date values of kept rows, before deduplication; ``carry`` columns pass through."""
     return kept.select(
+        *carry,
         F.col("timestamp"),
         parse_integer_strict(F.col("month"), "int", errors).alias("month"),
         parse_integer_strict(F.col("year"), "int", errors).alias("year"),
