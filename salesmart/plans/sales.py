@@ -55,7 +55,7 @@ def cumulative_sales_by_year(star: Star) -> DataFrame:
     The windows run over the monthly totals, at most twelve rows per year.
     """
     months = sales_by_year_month(star).select("year", "month", "total_sales")
-    to_date = Window.partitionBy("year").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_date = Window.partitionBy("year").orderBy(F.asc_nulls_last("month")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ytd = F.sum("total_sales").over(to_date).cast(rules.SALES_TYPE)
     year_total = F.sum("total_sales").over(Window.partitionBy("year"))
     return months.select("year", "month", ytd.alias("ytd_sales"), year_total.alias("_year")).select(
