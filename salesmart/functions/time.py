@@ -14,6 +14,21 @@ def sale_moment(year: Column, month: Column, day: Column, time_of_day: Column) -
     return F.try_make_timestamp_ntz(year, month, day, parts[0], parts[1], parts[2])
 
 
+def sale_instant_utc(year: Column, month: Column, day: Column, time_of_day: Column) -> Column:
+    """The sale moment read as UTC wall-clock time, as an instant (``TIMESTAMP``).
+
+    Streaming watermarks need an instant; reading the parts as UTC keeps windows aligned
+    to calendar days whatever the session time zone.
+    """
+    parts = [F.regexp_extract(time_of_day, TIME_OF_DAY, i).try_cast("int") for i in (1, 2, 3)]
+    return F.try_make_timestamp(year, month, day, parts[0], parts[1], parts[2], F.lit("UTC"))
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))
+
+
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The calendar date of the parts, or null when the date does not exist."""
     return F.to_date(F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)))
