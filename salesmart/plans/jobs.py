@@ -15,7 +15,8 @@ from salesmart.plans import cleaning, customers, quality, reports, sales
 from salesmart.plans.publish import build_star_schema as publish_star
 from salesmart.plans.publish import publish_table
 from salesmart.plans.star import RawTables, Star
-from salesmart.session import warehouse_root
+from salesmart.session import scratch_path, warehouse_root
+from salesmart.sources.rest import read_store_records
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -52,6 +53,22 @@ def ingest_stores(spark: SparkSession, source_dir: str, warehouse: Warehouse | N
     return publish_table(warehouse or default_warehouse(spark), "dim_store_details", df)
 
 
+def ingest_stores_from_service(spark: SparkSession, url: str, headers: dict | None = None,
+                               warehouse: Warehouse | None = None, landing: str | None = None,
+                               transport: str = "http", partitions: int = 8,
+                               requests_per_second: float = 8.0) -> DataFrame:
+    """Fetch every store record from the store service, land them, clean them and publish ``dim_store_details``.
+
+    The records are written once to ``landing`` (a new folder under the checkpoint folder
+    by default) before cleaning, so a retried task or a second action never fetches again.
+    """
+    records = read_store_records(spark, url, headers, partitions, requests_per_second, transport)
+    landing = landing or scratch_path(spark, "store-records")
+    records.write.mode("errorifexists").parquet(landing)
+    df = cleaning.clean_stores(spark.read.parquet(landing))
+    return publish_table(warehouse or default_warehouse(spark), "dim_store_details", df)
+
+
 def ingest_products(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Clean the product rows and publish ``dim_products``."""
     df = cleaning.clean_products(_raw(spark, source_dir).product_details)
