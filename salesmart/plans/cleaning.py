@@ -115,8 +115,12 @@ def product_rows_not_empty(raw: DataFrame) -> DataFrame:
 
 
 def product_rows_kept(raw: DataFrame) -> DataFrame:
-    """Product rows that are not empty and belong to a known category."""
-    return filter_allowlist(product_rows_not_empty(raw), "category", rules.PRODUCT_CATEGORIES)
+    """Product rows that are not empty and belong to a known category.
+
+    A row empty in every column has no category, so the category rule alone drops it;
+    leaving out the separate all-null test lets a report read only the columns it uses.
+    """
+    return filter_allowlist(raw.drop("_c0"), "category", rules.PRODUCT_CATEGORIES)
 
 
 def clean_products(raw: DataFrame, errors: str = "raise") -> DataFrame:
