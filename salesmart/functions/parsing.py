@@ -22,7 +22,8 @@ def fail_unparsed(raw: Column, parsed: Column, what: str, errors: str = "raise")
     if errors != "raise":
         raise ValueError(f"errors must be 'raise' or 'null', not {errors!r}")
     message = F.concat(F.lit(f"cannot parse {what}: '"), raw.cast("string"), F.lit("'"))
-    return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    # The parsed expression appears once, keeping the generated code small.
+    return F.coalesce(parsed, F.when(raw.isNotNull(), F.raise_error(message)))
 
 
 def parse_integer_strict(col: Column, type_name: str = "int", errors: str = "raise") -> Column:
