@@ -257,6 +257,14 @@ def card_validity_by_provider(spark, source_dir):
     return sales.card_validity_by_provider(_star(spark, source_dir))
 
 
+def basket_size_by_store_type(spark, source_dir):
+    return sales.basket_size_by_store_type(_star(spark, source_dir))
+
+
+def card_expiry_profile(spark, source_dir):
+    return sales.card_expiry_profile(_star(spark, source_dir))
+
+
 def approx_distinct_buyers_by_month(spark, source_dir):
     return sales.approx_distinct_buyers_by_month(_star(spark, source_dir))
 

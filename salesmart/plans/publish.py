@@ -27,10 +27,11 @@ FOREIGN_KEYS = [("date_uuid", "dim_date_times"), ("user_uuid", "dim_users"), ("c
 
 
 def _too_wide(df: DataFrame) -> F.Column:
-    wide = F.lit(False)
+    """How many of the row's values are longer than their declared width."""
+    wide = F.lit(0)
     for column, limit in rules.DECLARED_WIDTHS.items():
         if column in df.columns:
-            wide = wide | F.coalesce(F.length(column) > F.lit(limit), F.lit(False))
+            wide = wide + F.when(F.length(column) > F.lit(limit), 1).otherwise(0)
     return wide
 
 
@@ -49,7 +50,7 @@ def star_checks(star: Star) -> DataFrame:
 
     A dimension's violations are rows whose key is null or shared with another row; the
     fact's are rows whose non-null foreign key has no dimension row, once per column.
-    Rows wider than a declared text width count against their table.
+    Each value longer than its declared text width counts against its table.
     """
     tables = star.as_published()
     parts = []
@@ -57,7 +58,7 @@ def star_checks(star: Star) -> DataFrame:
         df = tables[name]
         per_key = df.groupBy(key).agg(
             F.count(F.lit(1)).alias("_n"),
-            F.sum(F.when(_too_wide(df), 1).otherwise(0)).alias("_wide"),
+            F.sum(_too_wide(df)).alias("_wide"),
             _touch(df).alias("_t"))
         parts.append(per_key.agg(
             F.sum("_n").cast("long").alias("row_count"),

@@ -401,3 +401,33 @@ def approx_top_products(star: Star, min_share: float = 0.01) -> DataFrame:
     total = units.agg(F.sum("units_estimate")).scalar()
     return units.where(F.col("units_estimate") >= total * F.lit(min_share)).select(
         "product_code", F.col("units_estimate").cast("long"))
+
+
+# ---------------------------------------------------------------- baskets and card ageing
+
+
+def basket_size_by_store_type(star: Star) -> DataFrame:
+    """Orders (one date key per order), lines, units, sales and basket averages per store type."""
+    per_store = line_totals(star.orders, ["store_code"], star.products, "left")
+    stores = star.stores.select("store_code", "store_type")
+    totals = per_store.join(stores, "store_code").groupBy("store_type").agg(
+        F.sum("fact_rows").cast("long").alias("lines"),
+        F.sum("fact_units").cast("long").alias("units"),
+        F.sum("sales").cast(rules.SALES_TYPE).alias("total_sales"))
+    orders = (star.orders.where(F.col("date_uuid").isNotNull()).select("store_code", "date_uuid").distinct()
+              .join(stores, "store_code").groupBy("store_type")
+              .agg(F.count_distinct("date_uuid").alias("orders")))
+    joined = totals.join(orders, totals.store_type.eqNullSafe(orders.store_type), "left").select(
+        totals.store_type, F.coalesce(orders.orders, F.lit(0)).alias("orders"), "lines", "units", "total_sales")
+    return joined.select("store_type", "orders", "lines", "units", "total_sales",
+                         share(F.col("lines"), F.col("orders")).alias("lines_per_order"),
+                         share(F.col("total_sales"), F.col("orders")).alias("average_basket"))
+
+
+def card_expiry_profile(star: Star) -> DataFrame:
+    """Cards per provider and expiry year (from ``MM/yy``), with how many pass the Luhn check."""
+    expiry_year = F.when(F.col("expiry_date").rlike(r"^\d{2}/\d{2}$"),
+                         F.lit(2000) + F.substring("expiry_date", 4, 2).cast("int"))
+    return star.cards.groupBy("card_provider", expiry_year.alias("expiry_year")).agg(
+        F.count(F.lit(1)).alias("cards"),
+        F.count(F.when(F.col("valid_card_number"), 1)).alias("luhn_valid"))

@@ -1,9 +1,9 @@
 k AS (
     SELECT 'dim_users' AS table_name, user_uuid AS key_value,
-           CASE WHEN length(first_name) > 255 OR length(last_name) > 255 THEN 1 ELSE 0 END AS wide FROM users
+           CASE WHEN length(first_name) > 255 THEN 1 ELSE 0 END + CASE WHEN length(last_name) > 255 THEN 1 ELSE 0 END AS wide FROM users
     UNION ALL SELECT 'dim_card_details', card_number, 0 FROM cards
     UNION ALL SELECT 'dim_store_details', store_code,
-           CASE WHEN length(locality) > 255 OR length(store_type) > 255 OR length(continent) > 255 THEN 1 ELSE 0 END FROM stores
+           CASE WHEN length(locality) > 255 THEN 1 ELSE 0 END + CASE WHEN length(store_type) > 255 THEN 1 ELSE 0 END + CASE WHEN length(continent) > 255 THEN 1 ELSE 0 END FROM stores
     UNION ALL SELECT 'dim_products', product_code, CASE WHEN length(weight_class) > 14 THEN 1 ELSE 0 END FROM products_banded
     UNION ALL SELECT 'dim_date_times', date_uuid, 0 FROM dates
 ),
