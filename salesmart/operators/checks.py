@@ -83,3 +83,16 @@ def text_width_profile(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
 def fitted_width(max_length) -> int:
     """The width a fitted text column gets: its longest value, at least 1."""
     return max(int(max_length or 0), 1)
+
+
+def width_violations(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """Values longer than a column's width (given, or fitted elsewhere). Columns: column_name, value, length."""
+    parts = [df.where(F.length(c) > F.lit(w)).select(F.lit(c).alias("column_name"), F.col(c).alias("value"),
+                                                     F.length(c).alias("length"))
+             for c, w in widths.items() if c in df.columns]
+    if not parts:
+        return df.sparkSession.createDataFrame([], "column_name string, value string, length int")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -78,3 +78,10 @@ class Star:
 def star_from_folder(spark: SparkSession, folder: str) -> Star:
     """The star cleaned lazily from the raw sources stored in a folder."""
     return Star.from_raw(RawTables.read(spark, folder))
+
+
+def sql_over_tables(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
+    """Run Spark SQL text over tables registered as temporary views under their names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
