@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, stated independently in DuckDB's dialect.
+"""Cross-check SQL for the reports, stated independently in DuckDB's dialect.
 
 Each ``sql/<job>.sql`` file says what a job returns, written directly against the raw
 source tables (registered as views under their names). The shared cleaning rules are the
@@ -33,6 +33,6 @@ def oracle_sql_for(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Every job that has reference SQL, mapped to its full statement."""
+    """Every job that has cross-check SQL, mapped to its full statement."""
     names = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in FRAGMENTS)
     return {name: oracle_sql_for(name) for name in names}

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as that SQL, on clean and odd samples."""
+"""Every report with cross-check SQL returns the same rows as that SQL, on clean and odd samples."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ ORACLES = oracle_queries()
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, name, sample):
+def test_matches_cross_check_sql(spark, name, sample):
     folder = data_dir(sample)
     job = getattr(jobs, name)
     if sample == "odd" and name == "build_star_schema":

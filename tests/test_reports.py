@@ -1,4 +1,4 @@
-"""Report behaviour that the reference SQL does not cover: estimates, groups, order and plans."""
+"""Report behaviour that the cross-check SQL does not cover: estimates, groups, order and plans."""
 
 from __future__ import annotations
 
