@@ -14,7 +14,8 @@ def linked_components(edges: DataFrame, node: str, via: str, max_iterations: int
     ``edges`` holds (node, via) pairs. Every node starts labelled with itself; each round
     gives every ``via`` value the smallest label of its nodes and every node the smallest
     label of its ``via`` values, until no label changes. The result has one row per node
-    with ``component``, the smallest node of its group. Rounds are grouped aggregations,
+    with ``component``, the smallest node of its group. After each round a node also takes
+    its label's label, which shortens long chains quickly. Rounds are grouped aggregations,
     which Spark combines per task first, so a ``via`` value shared by very many nodes does
     not gather them in one task. Labels are saved to the checkpoint folder each round to
     keep the plan short.
@@ -25,8 +26,11 @@ def linked_components(edges: DataFrame, node: str, via: str, max_iterations: int
     labels = pairs.select("_n").distinct().withColumn("_label", F.col("_n")).checkpoint(eager=True)
     for _ in range(max_iterations):
         via_labels = pairs.join(labels, "_n").groupBy("_v").agg(F.min("_label").alias("_via_label"))
-        new_labels = pairs.join(via_labels, "_v").groupBy("_n").agg(F.min("_via_label").alias("_label"))
-        new_labels = new_labels.checkpoint(eager=True)
+        hop = pairs.join(via_labels, "_v").groupBy("_n").agg(F.min("_via_label").alias("_label"))
+        # Jump once more: a node takes its label's own label, halving the rounds on long chains.
+        jumped = hop.alias("a").join(hop.alias("b"), F.col("a._label") == F.col("b._n"), "left").select(
+            F.col("a._n").alias("_n"), F.least(F.col("a._label"), F.col("b._label")).alias("_label"))
+        new_labels = jumped.checkpoint(eager=True)
         changed = (new_labels.alias("a").join(labels.alias("b"), "_n")
                    .where(F.col("a._label") != F.col("b._label")).limit(1).count())
         labels = new_labels
