@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 PLAIN_DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?$"
 
@@ -27,9 +26,12 @@ def fail_unparsed(raw: Column, parsed: Column, what: str, errors: str = "raise")
 
 
 def parse_integer_strict(col: Column, type_name: str = "int", errors: str = "raise") -> Column:
-    """Integer text (leading zeros ignored) to an integer type; other text or overflow fails."""
-    parsed = F.when(col.rlike(INTEGER_TEXT), F.trim(col).try_cast(type_name))
-    return fail_unparsed(col, parsed, type_name, errors)
+    """Integer text (leading zeros and surrounding spaces ignored) to an integer type.
+
+    ``try_cast`` accepts exactly optional sign and digits (no fraction or exponent) and
+    yields null on overflow, so other text or an out-of-range value fails.
+    """
+    return fail_unparsed(col, col.try_cast(type_name), type_name, errors)
 
 
 def parse_decimal_strict(col: Column, type_name: str, errors: str = "raise") -> Column:
