@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+
+import pytest
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -113,3 +115,28 @@ def test_reports_run_without_python_workers(spark):
     for name in ("top_sales_months", "sales_by_store", "user_lifetime_value", "sale_gaps", "late_order_audit"):
         plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan, name
+
+
+def test_forecast_matches_least_squares_by_hand(spark):
+    import numpy as np
+
+    s = star(spark, "sf0.001")
+    got = {r.store_type: r for r in sales.monthly_sales_forecast(s, history_months=12).collect()}
+    lines = (s.orders.join(s.products.select("product_code", "product_price"), "product_code")
+             .join(s.dates.select("date_uuid", "year", "month"), "date_uuid")
+             .join(s.stores.select("store_code", "store_type"), "store_code")
+             .select("store_type", (F.col("year") * 12 + F.col("month") - 1).alias("m"),
+                     (F.col("product_quantity") * F.col("product_price")).alias("v")).collect())
+    last = max(r.m for r in lines)
+    history = {}
+    for r in lines:
+        if r.v is not None:
+            history.setdefault(r.store_type, {}).setdefault(r.m, 0.0)
+            history[r.store_type][r.m] += float(r.v)
+    for store_type, months in history.items():
+        xs = np.arange(last - 11, last + 1)
+        ys = np.array([months.get(int(x), 0.0) for x in xs])
+        slope, intercept = np.polyfit(xs, ys, 1)
+        expected = max(intercept + slope * (last + 1), 0.0)
+        assert got[store_type].forecast_sales == pytest.approx(expected, rel=1e-6, abs=1e-6)
+        assert (got[store_type].year * 12 + got[store_type].month - 1) == last + 1
