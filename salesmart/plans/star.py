@@ -63,6 +63,13 @@ class Star:
                    stores=tables["dim_store_details"], products=tables["dim_products"],
                    orders=tables["orders_table"], dates=tables["dim_date_times"])
 
+    @classmethod
+    def published(cls, warehouse) -> Star:
+        """The star as last published to a ``Warehouse``: reports then skip the cleaning work."""
+        names = ["dim_users", "dim_card_details", "dim_store_details", "dim_products", "orders_table",
+                 "dim_date_times"]
+        return cls.from_tables({name: warehouse.table(name) for name in names})
+
     def as_published(self) -> dict[str, DataFrame]:
         """Tables keyed by their published names."""
         return {

@@ -90,3 +90,13 @@ def test_width_checks(spark):
     df = spark.createDataFrame([("abc",), ("abcdef",), (None,)], "w string")
     assert [tuple(r) for r in width_violations(df, {"w": 4}).collect()] == [("w", "abcdef", 6)]
     assert fitted_width(None) == 1 and fitted_width(6) == 6
+
+
+def test_reports_over_the_published_star(spark, tmp_path):
+    from salesmart.sources.warehouse import Warehouse
+
+    raw_star = Star.from_raw(RawTables.read(spark, data_dir("sf0.001")))
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    warehouse.publish(raw_star.as_published())
+    published = Star.published(warehouse)
+    assert reports.top_sales_months(published).collect() == reports.top_sales_months(raw_star).collect()
