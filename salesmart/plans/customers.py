@@ -134,3 +134,37 @@ def phone_number_quality(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("users"), F.count("phone_number").alias("with_phone"))
     return out.select("country_code", "users", "with_phone",
                       share(F.col("with_phone"), F.col("users")).alias("phone_share"))
+
+
+def new_vs_returning_sales_by_month(star: Star) -> DataFrame:
+    """Per (year, month): buyers in their first month of buying against returning buyers, and their sales.
+
+    A user's first month is the month of their earliest sale moment; rows without a user
+    or a moment drop out.
+    """
+    timed = with_dates(star.orders.where(F.col("user_uuid").isNotNull()), star.dates,
+                       ["year", "month", "moment"], "inner").where(F.col("moment").isNotNull())
+    first = timed.groupBy("user_uuid").agg(F.min("moment").alias("_first"))
+    marked = timed.join(first, "user_uuid").withColumn(
+        "is_new", (F.year("_first") == F.col("year")) & (F.month("_first") == F.col("month")))
+    totals = line_totals(marked, ["year", "month", "is_new"], star.products, "left")
+    buyers = (marked.select("year", "month", "is_new", "user_uuid").distinct()
+              .groupBy("year", "month", "is_new").agg(F.count(F.lit(1)).alias("_buyers")))
+    joined = totals.join(buyers, ["year", "month", "is_new"])
+    return joined.groupBy("year", "month").agg(
+        F.coalesce(F.sum(F.when(F.col("is_new"), F.col("_buyers"))), F.lit(0)).cast("long").alias("new_buyers"),
+        F.coalesce(F.sum(F.when(~F.col("is_new"), F.col("_buyers"))), F.lit(0)).cast("long")
+        .alias("returning_buyers"),
+        sales_or_zero(F.sum(F.when(F.col("is_new"), F.col("sales")))).alias("new_sales"),
+        sales_or_zero(F.sum(F.when(~F.col("is_new"), F.col("sales")))).alias("returning_sales"))
+
+
+def cross_border_sales(star: Star) -> DataFrame:
+    """Orders and sales per store country and buyer country (the user's agreed country, null if unknown)."""
+    buyers = _user_country(star.users).withColumnRenamed("country_code", "buyer_country")
+    fact = star.orders.join(buyers, "user_uuid", "left")
+    per_store = line_totals(fact, ["store_code", "buyer_country"], star.products, "left")
+    stores = star.stores.select("store_code", F.col("country_code").alias("store_country"))
+    return per_store.join(stores, "store_code").groupBy("store_country", "buyer_country").agg(
+        F.sum("fact_rows").cast("long").alias("orders"),
+        F.sum("sales").cast(rules.SALES_TYPE).alias("total_sales"))

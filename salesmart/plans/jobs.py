@@ -308,6 +308,14 @@ def shared_card_user_groups(spark, source_dir):
     return customers.shared_card_user_groups(_star(spark, source_dir))
 
 
+def new_vs_returning_sales_by_month(spark, source_dir):
+    return customers.new_vs_returning_sales_by_month(_star(spark, source_dir))
+
+
+def cross_border_sales(spark, source_dir):
+    return customers.cross_border_sales(_star(spark, source_dir))
+
+
 def phone_number_quality(spark, source_dir):
     return customers.phone_number_quality(_star(spark, source_dir))
 
