@@ -136,3 +136,19 @@ def test_sale_moment(spark):
                                "y int, m int, d int, t string")
     got = [r[0] for r in df.select(sale_moment(F.col("y"), F.col("m"), F.col("d"), F.col("t"))).collect()]
     assert str(got[0]) == "2001-02-28 23:59:59" and got[1] is None and got[2] is None
+
+
+def test_luhn_agrees_with_the_textbook_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.text(alphabet="0123456789", min_size=1, max_size=19))
+    def collect(digits):
+        samples.append(digits)
+
+    collect()
+    got = apply(spark, samples, luhn_valid)
+    assert got == [brute_luhn(d) for d in samples]
