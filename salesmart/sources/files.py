@@ -66,3 +66,37 @@ def read_jdbc_in_ranges(spark: SparkSession, url: str, table: str, column: str,
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(url, table, column=column, lowerBound=int(bounds["lo"]),
                            upperBound=int(bounds["hi"]) + 1, numPartitions=partitions, properties=props)
+
+
+def fitted_text_widths(df: DataFrame, declared: dict[str, int] | None = None) -> dict[str, int]:
+    """Width of every text column: its declared width, else its longest value (at least 1).
+
+    One aggregate pass; only one number per column reaches the driver.
+    """
+    declared = declared or {}
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    measure = [c for c in text if c not in declared]
+    measured = df.agg(*[F.max(F.length(c)).alias(c) for c in measure]).first() if measure else None
+    widths = {c: declared[c] for c in text if c in declared}
+    for c in measure:
+        widths[c] = max(int(measured[c] or 0), 1)
+    return widths
+
+
+def jdbc_column_types(widths: dict[str, int]) -> str:
+    """The ``createTableColumnTypes`` option giving each text column its VARCHAR width."""
+    return ", ".join(f"{column} VARCHAR({width})" for column, width in widths.items())
+
+
+def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                     declared_widths: dict[str, int] | None = None) -> None:
+    """Create or replace a database table from a DataFrame, text columns sized to fit.
+
+    Values longer than a declared width make the database reject the write, so check
+    widths (``operators.checks.width_violations``) before calling this.
+    """
+    widths = fitted_text_widths(df, declared_widths)
+    writer = df.write.mode("overwrite").option("truncate", "false")
+    if widths:
+        writer = writer.option("createTableColumnTypes", jdbc_column_types(widths))
+    writer.jdbc(url, table, properties=dict(properties or {}))

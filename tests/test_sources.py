@@ -91,3 +91,14 @@ def test_warehouse_publishes_all_or_nothing(spark, tmp_path):
     assert len(wh.unpublished_versions("a")) == 1
     wh.publish({"a": spark.range(5).toDF("x")})
     assert wh.table("a").count() == 5 and wh.table("b").count() == 3
+
+
+def test_fitted_widths_for_database_tables(spark):
+    from salesmart.sources.files import fitted_text_widths, jdbc_column_types
+
+    df = spark.createDataFrame([("ab", "x", 1), (None, "xyz", 2)], "a string, b string, n int")
+    widths = fitted_text_widths(df, {"b": 255})
+    assert widths == {"b": 255, "a": 2}
+    assert jdbc_column_types(widths) == "b VARCHAR(255), a VARCHAR(2)"
+    empty = spark.createDataFrame([(None,)], "a string")
+    assert fitted_text_widths(empty) == {"a": 1}
