@@ -30,7 +30,6 @@ from salesmart.plans import rules
 from salesmart.plans.schemas import (
     CARD_COLUMNS,
     DATE_COLUMNS,
-    ORDER_COLUMNS,
     PRODUCT_COLUMNS,
     STORE_COLUMNS,
     USER_COLUMNS,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.graph import linked_components
 from salesmart.plans import rules
-from salesmart.plans.measures import date_parts, line_totals, price_list, sales_or_zero, share, with_dates
+from salesmart.plans.measures import line_totals, price_list, sales_or_zero, share, with_dates
 from salesmart.plans.star import Star
 
 

@@ -9,9 +9,7 @@ from salesmart.operators.ranking import top_k, top_k_per_group
 from salesmart.plans import rules
 from salesmart.plans.measures import (
     channel,
-    date_parts,
     line_totals,
-    price_list,
     sales_or_zero,
     share,
     web_stores,
