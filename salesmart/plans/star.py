@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,49 +11,78 @@ from salesmart.plans.schemas import RAW_SCHEMAS
 from salesmart.sources.tables import read_parquet_table
 
 
-@dataclass(frozen=True)
-class RawTables:
+class _Lazy:
+    """Tables built on first use: a report touching two tables does not plan the other four."""
+
+    _names: tuple[str, ...] = ()
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        missing = set(self._names) - set(builders)
+        if missing:
+            raise ValueError(f"missing tables: {sorted(missing)}")
+        self._builders = dict(builders)
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+
+def _table(name: str) -> property:
+    return property(lambda self: self._get(name), doc=f"The {name} table.")
+
+
+class RawTables(_Lazy):
     """The six raw sources as landed, before any cleaning."""
 
-    legacy_users: DataFrame
-    card_details: DataFrame
-    store_details: DataFrame
-    product_details: DataFrame
-    orders_table: DataFrame
-    date_details: DataFrame
+    _names = tuple(RAW_SCHEMAS)
+    legacy_users = _table("legacy_users")
+    card_details = _table("card_details")
+    store_details = _table("store_details")
+    product_details = _table("product_details")
+    orders_table = _table("orders_table")
+    date_details = _table("date_details")
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        super().__init__({name: (t if callable(t) else (lambda t=t: t)) for name, t in tables.items()})
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> RawTables:
         """Read ``<folder>/<name>.parquet`` for each source with its declared schema."""
         folder = folder.rstrip("/")
-        return cls(**{name: read_parquet_table(spark, f"{folder}/{name}.parquet", schema)
+        return cls(**{name: (lambda name=name, schema=schema:
+                             read_parquet_table(spark, f"{folder}/{name}.parquet", schema))
                       for name, schema in RAW_SCHEMAS.items()})
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in RAW_SCHEMAS}
+        return {name: self._get(name) for name in RAW_SCHEMAS}
 
 
-@dataclass(frozen=True)
-class Star:
+class Star(_Lazy):
     """The published star: one fact and five dimensions."""
 
-    users: DataFrame
-    cards: DataFrame
-    stores: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    dates: DataFrame
+    _names = ("users", "cards", "stores", "products", "orders", "dates")
+    users = _table("users")
+    cards = _table("cards")
+    stores = _table("stores")
+    products = _table("products")
+    orders = _table("orders")
+    dates = _table("dates")
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        super().__init__({name: (t if callable(t) else (lambda t=t: t)) for name, t in tables.items()})
 
     @classmethod
     def from_raw(cls, raw: RawTables, errors: str = "raise") -> Star:
-        """Clean every raw table; nothing runs until a result is asked for."""
+        """Clean the raw tables (each on first use); nothing runs until a result is asked for."""
         return cls(
-            users=cleaning.clean_users(raw.legacy_users, errors),
-            cards=cleaning.clean_cards(raw.card_details, errors),
-            stores=cleaning.clean_stores(raw.store_details, errors),
-            products=cleaning.clean_products(raw.product_details, errors),
-            orders=cleaning.clean_orders(raw.orders_table),
-            dates=cleaning.clean_date_times(raw.date_details, errors),
+            users=lambda: cleaning.clean_users(raw.legacy_users, errors),
+            cards=lambda: cleaning.clean_cards(raw.card_details, errors),
+            stores=lambda: cleaning.clean_stores(raw.store_details, errors),
+            products=lambda: cleaning.clean_products(raw.product_details, errors),
+            orders=lambda: cleaning.clean_orders(raw.orders_table),
+            dates=lambda: cleaning.clean_date_times(raw.date_details, errors),
         )
 
     @classmethod
@@ -66,9 +95,14 @@ class Star:
     @classmethod
     def published(cls, warehouse) -> Star:
         """The star as last published to a ``Warehouse``: reports then skip the cleaning work."""
-        names = ["dim_users", "dim_card_details", "dim_store_details", "dim_products", "orders_table",
-                 "dim_date_times"]
-        return cls.from_tables({name: warehouse.table(name) for name in names})
+        paths = warehouse.current_paths()
+        spark = warehouse.spark
+        names = {"users": "dim_users", "cards": "dim_card_details", "stores": "dim_store_details",
+                 "products": "dim_products", "orders": "orders_table", "dates": "dim_date_times"}
+        missing = [n for n in names.values() if n not in paths]
+        if missing:
+            raise KeyError(f"not published under {warehouse.root}: {missing}")
+        return cls(**{field: (lambda name=name: spark.read.parquet(paths[name])) for field, name in names.items()})
 
     def as_published(self) -> dict[str, DataFrame]:
         """Tables keyed by their published names."""
