@@ -221,7 +221,8 @@ def products_by_weight_class(star: Star) -> DataFrame:
     return star.products.groupBy("category", "weight_class").agg(
         F.count(F.lit(1)).alias("products"),
         F.count(F.when(F.col("still_available"), 1)).alias("available"),
-        F.avg(F.col("product_price").cast("double")).alias("average_price"),
+        # Exact decimal sum first, so the mean does not depend on the order of addition.
+        share(F.sum("product_price"), F.count("product_price")).alias("average_price"),
         F.max("weight").alias("max_weight"))
 
 
