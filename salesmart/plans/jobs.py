@@ -16,6 +16,8 @@ from salesmart.plans.publish import build_star_schema as publish_star
 from salesmart.plans.publish import publish_table
 from salesmart.plans.star import RawTables, Star
 from salesmart.session import scratch_path, warehouse_root
+from salesmart.plans.schemas import RAW_SCHEMAS
+from salesmart.sources.files import read_csv_table
 from salesmart.sources.rest import read_store_records
 from salesmart.sources.warehouse import Warehouse
 
@@ -75,6 +77,12 @@ def ingest_products(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     return publish_table(warehouse or default_warehouse(spark), "dim_products", df)
 
 
+def ingest_products_from_csv(spark: SparkSession, csv_path: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Read the product CSV (header line, unnamed row-number first column), clean it and publish ``dim_products``."""
+    raw = read_csv_table(spark, csv_path, RAW_SCHEMAS["product_details"])
+    return publish_table(warehouse or default_warehouse(spark), "dim_products", cleaning.clean_products(raw))
+
+
 def ingest_orders(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Clean the orders fact and publish ``orders_table``."""
     df = cleaning.clean_orders(_raw(spark, source_dir).orders_table)
