@@ -17,7 +17,7 @@ from salesmart.plans.publish import publish_table
 from salesmart.plans.star import RawTables, Star
 from salesmart.session import scratch_path, warehouse_root
 from salesmart.plans.schemas import RAW_SCHEMAS
-from salesmart.sources.files import read_csv_table
+from salesmart.sources.files import read_csv_table, read_json_records
 from salesmart.sources.rest import read_store_records
 from salesmart.sources.warehouse import Warehouse
 
@@ -95,6 +95,12 @@ def ingest_date_times(spark: SparkSession, source_dir: str, warehouse: Warehouse
     return publish_table(warehouse or default_warehouse(spark), "dim_date_times", df)
 
 
+def ingest_date_times_from_json(spark: SparkSession, json_path: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Read the date records (JSON) with the declared schema, clean them and publish ``dim_date_times``."""
+    raw = read_json_records(spark, json_path, RAW_SCHEMAS["date_details"])
+    return publish_table(warehouse or default_warehouse(spark), "dim_date_times", cleaning.clean_date_times(raw))
+
+
 def build_star_schema(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run all six loads, check keys and widths, and publish the star only when every check passes."""
     return publish_star(spark, _star(spark, source_dir), warehouse or default_warehouse(spark))

@@ -28,9 +28,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, null_valu
     return df
 
 
-def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """JSON files each holding an array of records (or one record per line)."""
-    return spark.read.schema(schema).option("multiLine", "true").json(path)
+def read_json_records(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """JSON records: one record (or one array of records) per line, splittable across tasks.
+
+    Pass ``multi_line=True`` for files holding one pretty-printed array or record; each
+    such file is then read whole by one task.
+    """
+    return spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
 
 
 def read_column_json(spark: SparkSession, path: str, columns: Sequence[str], label: str = "row_label") -> DataFrame:
