@@ -279,6 +279,10 @@ def card_expiry_profile(spark, source_dir):
     return sales.card_expiry_profile(_star(spark, source_dir))
 
 
+def product_listing_age_sales(spark, source_dir):
+    return sales.product_listing_age_sales(_star(spark, source_dir))
+
+
 def approx_distinct_buyers_by_month(spark, source_dir):
     return sales.approx_distinct_buyers_by_month(_star(spark, source_dir))
 

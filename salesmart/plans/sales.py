@@ -430,3 +430,32 @@ def card_expiry_profile(star: Star) -> DataFrame:
     return star.cards.groupBy("card_provider", expiry_year.alias("expiry_year")).agg(
         F.count(F.lit(1)).alias("cards"),
         F.count(F.when(F.col("valid_card_number"), 1)).alias("luhn_valid"))
+
+
+# Listing-age bands in whole years since a product was added: (label, lower bound); open last band.
+LISTING_AGE_BANDS = (("before_listing", None), ("under_1", 0), ("1_2", 1), ("2_5", 2), ("5_10", 5), ("10_plus", 10))
+
+
+def product_listing_age_sales(star: Star) -> DataFrame:
+    """Orders, units and sales by how long the product had been listed when it sold.
+
+    Age is whole years from ``date_added`` to the sale date (a sale before the listing
+    date falls in ``before_listing``); rows without a sale moment, a matching product or a
+    listing date drop out.
+    """
+    timed = with_dates(star.orders, star.dates, ["moment"], "inner").where(F.col("moment").isNotNull())
+    per_day = timed.groupBy("product_code", F.to_date("moment").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("product_quantity").alias("_units"))
+    listed = star.products.where(F.col("date_added").isNotNull()).select("product_code", "date_added",
+                                                                         "product_price")
+    joined = per_day.join(listed, "product_code")
+    years = F.floor(F.months_between(F.col("_day"), F.col("date_added")) / F.lit(12))
+    band = None
+    for i, (label, _lower) in enumerate(LISTING_AGE_BANDS):
+        upper = LISTING_AGE_BANDS[i + 1][1] if i + 1 < len(LISTING_AGE_BANDS) else None
+        cond = years < F.lit(upper) if upper is not None else years.isNotNull()
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    return joined.groupBy(band.alias("listing_age")).agg(
+        F.sum("_rows").cast("long").alias("orders"),
+        F.sum("_units").cast("long").alias("units"),
+        F.sum(F.col("_units") * F.col("product_price")).cast(rules.SALES_TYPE).alias("total_sales"))
