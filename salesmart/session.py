@@ -37,17 +37,20 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
     When the session names none (as in a bare local session), a folder beside the SQL
-    warehouse is set as the checkpoint folder, so ``DataFrame.checkpoint`` works.
+    warehouse becomes the checkpoint folder, so ``DataFrame.checkpoint`` works.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None)
+    if not root and context.getCheckpointDir():
+        # setCheckpointDir adds a folder of its own under the one it was given.
+        root = context.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
