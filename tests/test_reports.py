@@ -140,3 +140,14 @@ def test_forecast_matches_least_squares_by_hand(spark):
         expected = max(intercept + slope * (last + 1), 0.0)
         assert got[store_type].forecast_sales == pytest.approx(expected, rel=1e-6, abs=1e-6)
         assert (got[store_type].year * 12 + got[store_type].month - 1) == last + 1
+
+
+def test_scans_read_only_the_columns_a_report_uses(spark):
+    import re
+
+    plan = jobs.top_sales_months(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    schemas = dict(re.findall(r"(\w+)\.parquet.*?ReadSchema: struct<([^>]*)>", plan))
+    assert set(schemas) == {"orders_table", "date_details", "product_details"}
+    assert set(re.findall(r"(\w+):", schemas["orders_table"])) == {"date_uuid", "product_code", "product_quantity"}
+    assert set(re.findall(r"(\w+):", schemas["product_details"])) == {"product_price", "category", "product_code"}
+    assert "PushedFilters: [In(time_period" in plan or "PushedFilters: [IsNotNull(time_period), In(time_period" in plan
