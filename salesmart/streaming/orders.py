@@ -19,6 +19,18 @@ from salesmart.plans.schemas import RAW_SCHEMAS
 from salesmart.sources.warehouse import Warehouse
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk instead of executor memory.
+
+    A session setting read when a query starts; a query restarted from a checkpoint must
+    use the provider it started with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def read_order_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Order files arriving in a folder, as a stream with the declared raw schema."""
     reader = spark.readStream.schema(RAW_SCHEMAS["orders_table"])
@@ -53,7 +65,7 @@ def start_dedup_orders_ingest(spark: SparkSession, source: str, fact_path: str,
 
     The seen index values live in the query's state store, in the checkpoint, so they
     survive restarts. The state grows with the number of distinct indexes; on a large
-    cluster use the RocksDB state store provider, which keeps it on local disk.
+    cluster call ``use_rocksdb_state`` first, so it lives on local disk.
     """
     raw = read_order_files(spark, source, files_per_batch).dropDuplicates(["index"])
     return _start(clean_orders(raw, keep_index=True), fact_path, checkpoint, once)
@@ -126,4 +138,5 @@ __all__ = [
     "start_dedup_orders_ingest",
     "start_orders_ingest",
     "start_sales_by_month",
+    "use_rocksdb_state",
 ]
