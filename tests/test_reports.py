@@ -151,3 +151,41 @@ def test_scans_read_only_the_columns_a_report_uses(spark):
     assert set(re.findall(r"(\w+):", schemas["orders_table"])) == {"date_uuid", "product_code", "product_quantity"}
     assert set(re.findall(r"(\w+):", schemas["product_details"])) == {"product_price", "category", "product_code"}
     assert "PushedFilters: [In(time_period" in plan or "PushedFilters: [IsNotNull(time_period), In(time_period" in plan
+
+
+def small_star(spark, months):
+    """A star whose fact has one order per (year, month, quantity) given; every product costs 1.00."""
+    orders = spark.createDataFrame(
+        [(f"d{i}", "u", "4111111111111111", True, "s", "p", q) for i, (_y, _m, q) in enumerate(months)],
+        "date_uuid string, user_uuid string, card_number string, valid_card_number boolean, store_code string, "
+        "product_code string, product_quantity smallint")
+    dates = spark.createDataFrame([("12:00:00", m, y, 1, "Midday", f"d{i}") for i, (y, m, _q) in enumerate(months)],
+                                  "timestamp string, month int, year int, day int, time_period string, date_uuid string")
+    products = spark.sql("SELECT 'p' AS product_code, CAST(1 AS DECIMAL(12,2)) AS product_price")
+    return Star(users=None, cards=None, stores=None, products=products, orders=orders, dates=dates)
+
+
+def test_best_month_compares_with_its_own_year(spark):
+    # 2001's second-best month (5) equals 2002's best; only the any-year variant keeps it.
+    s = small_star(spark, [(2001, 1, 9), (2001, 2, 5), (2002, 1, 5), (2002, 2, 3)])
+    own = {(r.year, r.month) for r in reports.best_month_per_year(s).collect()}
+    anyyear = {(r.year, r.month) for r in reports.best_month_per_year_any_year(s).collect()}
+    assert own == {(2001, 1), (2002, 1)}
+    assert anyyear == {(2001, 1), (2001, 2), (2002, 1)}
+
+
+def test_three_forms_of_the_gap_between_sales_agree(spark):
+    s = star(spark)
+    telescoped = {r.year: r.actual_time_taken for r in reports.avg_time_between_sales(s, limit=1000).collect()}
+    gaps = jobs.sale_gaps(spark, data_dir("odd"))
+    by_year = {r.y: r.mean for r in gaps.groupBy(F.year("moment").alias("y"))
+               .agg(F.avg("gap_seconds").alias("mean")).collect()}
+    ordered = sorted((r.moment for r in gaps.collect()))
+    direct = {}
+    for a, b in zip(ordered, ordered[1:]):
+        direct.setdefault(a.year, []).append((b - a).total_seconds())
+    assert set(telescoped) == set(by_year)
+    for year, mean in telescoped.items():
+        expected = sum(direct[year]) / len(direct[year]) if year in direct else None
+        assert (mean is None and expected is None) or mean == pytest.approx(expected, rel=1e-12)
+        assert (by_year[year] is None and mean is None) or by_year[year] == pytest.approx(mean, rel=1e-12)
