@@ -9,8 +9,9 @@ The default extractor, ``text_layer_table``, handles simple PDFs whose pages dra
 as a positioned text string (``Td``/``Tm`` then ``Tj``/``TJ``), in uncompressed or
 Flate-compressed content streams. It groups strings into rows by their baseline and into
 columns by the header strings' left edges. Scanned pages, multi-line cells and other
-encodings are out of its reach: pass another extractor (any function from file bytes to a
-list of pages, each a list of rows of cell text) for those.
+encodings are out of its reach: a file from which it reads no table stops the job with the
+file's name, rather than silently giving no rows. Pass another extractor (any function
+from file bytes to a list of pages, each a list of rows of cell text) for those.
 
 This module imports nothing else from the package, so Spark can ship it to Python
 workers by value.
@@ -147,7 +148,10 @@ def _extract_batches(extractor: Callable[[bytes], list[Page]]):
         for batch in batches:
             out = {"source_file": [], "page": [], "row_number": [], "cells": []}
             for path, content in zip(batch["path"], batch["content"]):
-                for page_number, rows in enumerate(extractor(bytes(content)), start=1):
+                pages = extractor(bytes(content))
+                if not any(pages):
+                    raise ValueError(f"no text-layer table found in {path}; pass an extractor that can read it")
+                for page_number, rows in enumerate(pages, start=1):
                     if not rows:
                         continue
                     header = rows[0]

@@ -102,3 +102,15 @@ def test_fitted_widths_for_database_tables(spark):
     assert jdbc_column_types(widths) == "b VARCHAR(255), a VARCHAR(2)"
     empty = spark.createDataFrame([(None,)], "a string")
     assert fitted_text_widths(empty) == {"a": 1}
+
+
+def test_pdf_without_a_text_table_stops_the_job(spark, tmp_path):
+    from pyspark.errors import PySparkException
+
+    from salesmart.sources.pdf import read_pdf_tables, text_layer_table
+
+    # A made-up file that is not a PDF with a text layer.
+    (tmp_path / "scan.pdf").write_bytes(b"%PDF-1.4\n%%EOF\n")
+    assert text_layer_table(b"%PDF-1.4\n%%EOF\n") == []
+    with pytest.raises(PySparkException):
+        read_pdf_tables(spark, str(tmp_path), ["a"]).collect()
