@@ -9,7 +9,14 @@ from salesmart.functions.parsing import (
     parse_number_lenient,
 )
 from salesmart.functions.phone import clean_phone, normalize_phone, validate_phone
-from salesmart.functions.text import flatten_address, is_token, recode, strip_characters, text_to_bool
+from salesmart.functions.text import (
+    flatten_address,
+    is_token,
+    recode,
+    strip_characters,
+    strip_leading_zeros,
+    text_to_bool,
+)
 from salesmart.functions.time import calendar_date, sale_moment, seconds_between
 from salesmart.functions.uuids import canonical_uuid, uuid_form
 from salesmart.functions.weights import weight_class, weight_to_kg
@@ -31,6 +38,7 @@ __all__ = [
     "sale_moment",
     "seconds_between",
     "strip_characters",
+    "strip_leading_zeros",
     "text_to_bool",
     "uuid_form",
     "validate_phone",

@@ -37,3 +37,8 @@ def is_token(col: Column, pattern: str) -> Column:
 def text_to_bool(col: Column, true_token: str) -> Column:
     """True when the text equals the token exactly, false for other text, null for null."""
     return col == F.lit(true_token)
+
+
+def strip_leading_zeros(col: Column) -> Column:
+    """Digit text without leading zeros (one zero is kept for an all-zero value), as if read as a number."""
+    return F.regexp_replace(col, r"^0+(?=\d)", "")

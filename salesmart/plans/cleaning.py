@@ -25,6 +25,7 @@ from salesmart.functions import (
     weight_class,
     weight_to_kg,
 )
+from salesmart.functions.text import strip_leading_zeros as without_leading_zeros
 from salesmart.operators.rows import dedup_rows, drop_empty_rows, filter_allowlist, filter_denylist
 from salesmart.plans import rules
 from salesmart.plans.schemas import (
@@ -63,9 +64,12 @@ def card_rows_kept(raw: DataFrame) -> DataFrame:
     return filter_allowlist(raw, "card_provider", rules.CARD_PROVIDERS)
 
 
-def card_values(kept: DataFrame, errors: str = "raise", carry: tuple[str, ...] = ()) -> DataFrame:
+def card_values(kept: DataFrame, errors: str = "raise", carry: tuple[str, ...] = (),
+                strip_zeros: bool = False) -> DataFrame:
     """Cleaned card values of kept rows, before deduplication; ``carry`` columns pass through."""
     number = strip_characters(F.col("card_number"), r"\?")
+    if strip_zeros:
+        number = without_leading_zeros(number)
     return kept.select(
         *carry,
         number.alias("card_number"),
@@ -76,13 +80,16 @@ def card_values(kept: DataFrame, errors: str = "raise", carry: tuple[str, ...] =
     )
 
 
-def clean_cards(raw: DataFrame, errors: str = "raise") -> DataFrame:
+def clean_cards(raw: DataFrame, errors: str = "raise", strip_leading_zeros: bool = False) -> DataFrame:
     """Card rows from the PDF: junk dropped, ``?`` marks stripped, Luhn flagged, copies merged.
 
     Numbers stay digit strings so leading zeros and 19-digit numbers survive. Copies are
     merged after cleaning, so ``?123`` and ``123`` with equal other fields become one row.
+    ``strip_leading_zeros`` drops leading zeros, matching keys of a system that stored the
+    numbers as integers (use it on the fact's card numbers too).
     """
-    return dedup_rows(card_values(card_rows_kept(raw), errors)).select(*CARD_COLUMNS)
+    values = card_values(card_rows_kept(raw), errors, strip_zeros=strip_leading_zeros)
+    return dedup_rows(values).select(*CARD_COLUMNS)
 
 
 def store_rows_kept(raw: DataFrame) -> DataFrame:
@@ -122,9 +129,15 @@ def product_rows_kept(raw: DataFrame) -> DataFrame:
     return filter_allowlist(raw.drop("_c0"), "category", rules.PRODUCT_CATEGORIES)
 
 
-def clean_products(raw: DataFrame, errors: str = "raise") -> DataFrame:
-    """Product CSV rows: empty and junk rows dropped, weights in kg, prices in decimal, bands added."""
+def clean_products(raw: DataFrame, errors: str = "raise", strip_leading_zeros: bool = False) -> DataFrame:
+    """Product CSV rows: empty and junk rows dropped, weights in kg, prices in decimal, bands added.
+
+    The EAN stays text as given; ``strip_leading_zeros`` drops its leading zeros, as a
+    system storing EANs as integers would.
+    """
     kept = product_rows_kept(raw)
+    if strip_leading_zeros:
+        kept = kept.withColumn("EAN", without_leading_zeros(F.col("EAN")))
     weight = weight_to_kg(F.col("weight"), rules.WEIGHT_UNIT_FACTORS, rules.WEIGHT_TYPE, errors)
     out = kept.withColumns({
         "product_price": parse_decimal_strict(strip_characters(F.col("product_price"), "£"),
@@ -136,18 +149,19 @@ def clean_products(raw: DataFrame, errors: str = "raise") -> DataFrame:
     return out.select(*PRODUCT_COLUMNS)
 
 
-def clean_orders(raw: DataFrame, keep_index: bool = False) -> DataFrame:
+def clean_orders(raw: DataFrame, keep_index: bool = False, strip_leading_zeros: bool = False) -> DataFrame:
     """The orders fact: leftover columns dropped, keys lower-cased, Luhn flagged, quantity typed.
 
     No row is filtered; repeated rows stay repeated.
     """
     quantity = F.col("product_quantity")
     small = F.when(quantity.between(-32768, 32767), quantity.cast("smallint"))
+    card = without_leading_zeros(F.col("card_number")) if strip_leading_zeros else F.col("card_number")
     return raw.select(
         *(["index"] if keep_index else []),
         F.lower(F.col("date_uuid")).alias("date_uuid"),
         F.lower(F.col("user_uuid")).alias("user_uuid"),
-        F.col("card_number"),
+        card.alias("card_number"),
         luhn_valid(F.col("card_number")).alias("valid_card_number"),
         F.col("store_code"),
         F.col("product_code"),

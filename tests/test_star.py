@@ -100,3 +100,18 @@ def test_reports_over_the_published_star(spark, tmp_path):
     warehouse.publish(raw_star.as_published())
     published = Star.published(warehouse)
     assert reports.top_sales_months(published).collect() == reports.top_sales_months(raw_star).collect()
+
+
+def test_leading_zero_option_on_both_sides(spark):
+    cards = spark.createDataFrame([("0004111111111111111", "01/30", "VISA 19 digit", None, 1)],
+                                  RAW_SCHEMAS["card_details"])
+    assert cleaning.clean_cards(cards).first().card_number == "0004111111111111111"
+    stripped = cleaning.clean_cards(cards, strip_leading_zeros=True).first()
+    assert stripped.card_number == "4111111111111111" and stripped.valid_card_number
+    orders = spark.createDataFrame([(0, 0, "D", None, None, "U", "0004111111111111111", "s", "p", None, 1)],
+                                   RAW_SCHEMAS["orders_table"])
+    assert cleaning.clean_orders(orders, strip_leading_zeros=True).first().card_number == "4111111111111111"
+    products = spark.createDataFrame([(0, "n", "£1.00", "1kg", "pets", "0012345678905", "2001-01-01", "u",
+                                       "Removed", "P")], RAW_SCHEMAS["product_details"])
+    assert cleaning.clean_products(products).first().EAN == "0012345678905"
+    assert cleaning.clean_products(products, strip_leading_zeros=True).first().EAN == "12345678905"
