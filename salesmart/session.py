@@ -36,6 +36,27 @@ def build_session(
     return builder.getOrCreate()
 
 
+def recommended_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of raw tables.
+
+    The initial shuffle width gives each reducer about ``target_partition_bytes`` of
+    input even before map-side combining; adaptive execution then coalesces small
+    partitions and splits skewed ones, so the figure only needs to be large enough.
+    Scan splits are sized the same way. Pass the result to the session builder.
+    """
+    partitions = max(int(input_bytes // target_partition_bytes), 200)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 

@@ -115,3 +115,12 @@ def test_leading_zero_option_on_both_sides(spark):
                                        "Removed", "P")], RAW_SCHEMAS["product_details"])
     assert cleaning.clean_products(products).first().EAN == "0012345678905"
     assert cleaning.clean_products(products, strip_leading_zeros=True).first().EAN == "12345678905"
+
+
+def test_recommended_settings_scale_with_input():
+    from salesmart.session import recommended_settings
+
+    small, large = recommended_settings(10 * 1024**3), recommended_settings(100 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
