@@ -96,3 +96,26 @@ def width_violations(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def key_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows per (column_name, key_value) for several key columns, from one pass over the table.
+
+    Each row is unpivoted to one (column, value) pair per key column and counted;
+    Spark combines the counts on each map task, so a hot value costs one row per task.
+    Nulls are kept as their own key_value. Columns: column_name, key_value, rows.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key_value")) for c in columns]))
+    return (df.select(pairs.alias("_p")).select("_p.*")
+            .groupBy("column_name", "key_value").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def dimension_key_sets(keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Distinct non-null (column_name, key_value) pairs of dimension keys, one dimension per column."""
+    parts = [dim.select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("key_value"))
+             .where(F.col("key_value").isNotNull()) for column, dim in keys.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.distinct()

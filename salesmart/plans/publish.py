@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from salesmart.operators.checks import dimension_key_sets, key_values
 from salesmart.operators.rows import union_by_name
 from salesmart.plans import rules
 from salesmart.plans.schemas import DIMENSION_KEYS
@@ -69,14 +70,12 @@ def star_checks(star: Star) -> DataFrame:
     fact = tables["orders_table"]
     fact_total = fact.agg(F.count(F.lit(1)).alias("row_count"), _kept(_touch(fact)).alias("key_violations")).select(
         F.lit("orders_table").alias("table_name"), "row_count", F.col("key_violations").cast("long"))
-    orphan_parts = []
-    for column, dim_name in FOREIGN_KEYS:
-        values = fact.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
-            F.count(F.lit(1)).alias("_n"))
-        keys = tables[dim_name].select(F.col(DIMENSION_KEYS[dim_name]).alias("_v")).distinct()
-        orphan_parts.append(values.join(keys, "_v", "left_anti").agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("key_violations")))
-    orphans = union_by_name(orphan_parts).agg(F.sum("key_violations").cast("long").alias("key_violations"))
+    # All five foreign keys from one pass over the fact: counted per (column, value), then
+    # anti-joined to the dimension keys.
+    values = key_values(fact, [column for column, _dim in FOREIGN_KEYS])
+    keys = dimension_key_sets({column: tables[dim] for column, dim in FOREIGN_KEYS})
+    orphans = (values.where(F.col("key_value").isNotNull()).join(keys, ["column_name", "key_value"], "left_anti")
+               .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("key_violations")))
     fact_checked = union_by_name([
         fact_total,
         orphans.select(F.lit("orders_table").alias("table_name"), F.lit(0).cast("long").alias("row_count"),

@@ -16,8 +16,8 @@ from salesmart.functions import (
     weight_to_kg,
 )
 from salesmart.operators.checks import (
-    foreign_key_violations as column_foreign_key_violations,
-    key_coverage,
+    dimension_key_sets,
+    key_values,
     primary_key_violations as column_primary_key_violations,
     text_width_profile,
 )
@@ -37,29 +37,42 @@ def primary_key_violations(star: Star) -> DataFrame:
     return union_by_name(parts)
 
 
-def foreign_key_violations(star: Star) -> DataFrame:
-    """Fact key values that no dimension row holds, with the fact rows affected."""
-    tables = star.as_published()
-    parts = [column_foreign_key_violations(star.orders, key, tables[name]).select(
-        F.lit(key).alias("column_name"), "key_value", "fact_rows") for name, key in DIMENSION_KEYS.items()]
-    return union_by_name(parts)
+FACT_KEY_ORDER = [("dim_date_times", "date_uuid"), ("dim_users", "user_uuid"),
+                  ("dim_card_details", "card_number"), ("dim_store_details", "store_code"),
+                  ("dim_products", "product_code")]
 
 
-def dimension_coverage(star: Star) -> DataFrame:
-    """Per foreign key of the fact: null, matched and unmatched rows, and the matched share."""
+def _fact_keys(star: Star) -> tuple[DataFrame, DataFrame]:
+    """Fact rows per (foreign key column, value), and the dimension keys, each from one pass."""
     tables = star.as_published()
-    parts = []
-    for name, key in FACT_KEY_ORDER:
-        cov = key_coverage(star.orders, key, tables[name])
-        total = F.col("null_rows") + F.col("matched_rows") + F.col("unmatched_rows")
-        parts.append(cov.select(F.lit(key).alias("column_name"), "null_rows", "matched_rows", "unmatched_rows",
-                                F.when(total > 0, F.col("matched_rows") / total).alias("matched_share")))
-    return union_by_name(parts)
+    values = key_values(star.orders, [key for _name, key in FACT_KEY_ORDER])
+    keys = dimension_key_sets({key: tables[name] for name, key in FACT_KEY_ORDER})
+    return values, keys
 
 
-FACT_KEY_ORDER = [("dim_date_times", "date_uuid"), ("dim_users", "user_uuid"),
-                  ("dim_card_details", "card_number"), ("dim_store_details", "store_code"),
-                  ("dim_products", "product_code")]
+def foreign_key_violations(star: Star) -> DataFrame:
+    """Fact key values that no dimension row holds, with the fact rows affected.
+
+    The fact is read once for all five keys: unpivoted, counted per value, then
+    anti-joined to the dimension keys.
+    """
+    values, keys = _fact_keys(star)
+    orphans = values.where(F.col("key_value").isNotNull()).join(keys, ["column_name", "key_value"], "left_anti")
+    return orphans.select("column_name", "key_value", F.col("rows").alias("fact_rows"))
+
+
+def dimension_coverage(star: Star) -> DataFrame:
+    """Per foreign key of the fact: null, matched and unmatched rows, and the matched share."""
+    values, keys = _fact_keys(star)
+    joined = values.join(keys.withColumn("_hit", F.lit(True)), ["column_name", "key_value"], "left")
+    counts = joined.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("key_value").isNull(), F.col("rows"))), F.lit(0)).cast("long").alias("null_rows"),
+        F.coalesce(F.sum(F.when(F.col("_hit"), F.col("rows"))), F.lit(0)).cast("long").alias("matched_rows"),
+        F.coalesce(F.sum(F.when(F.col("key_value").isNotNull() & F.col("_hit").isNull(), F.col("rows"))),
+                   F.lit(0)).cast("long").alias("unmatched_rows"))
+    total = F.col("null_rows") + F.col("matched_rows") + F.col("unmatched_rows")
+    return counts.select("column_name", "null_rows", "matched_rows", "unmatched_rows",
+                         F.when(total > 0, F.col("matched_rows") / total).alias("matched_share"))
 
 
 def varchar_width_profile(star: Star) -> DataFrame:
