@@ -113,49 +113,55 @@ def unparsed_values(raw: RawTables) -> DataFrame:
     def date_rule(c):
         return parse_mixed_dates(F.col(c), rules.DATE_FORMATS, "null")
 
-    checks = [
-        ("legacy_users", users, "date_of_birth", date_rule("date_of_birth")),
-        ("legacy_users", users, "join_date", date_rule("join_date")),
-        ("card_details", cards, "date_payment_confirmed", date_rule("date_payment_confirmed")),
-        ("store_details", stores, "opening_date", date_rule("opening_date")),
-        ("store_details", stores, "staff_numbers",
-         parse_integer_strict(strip_characters(F.col("staff_numbers"), "[A-Za-z]"), "smallint", "null")),
-        ("product_details", products, "date_added", date_rule("date_added")),
-        ("product_details", products, "product_price",
-         parse_decimal_strict(strip_characters(F.col("product_price"), "£"), rules.PRICE_TYPE, "null")),
-        ("product_details", products, "weight",
-         weight_to_kg(F.col("weight"), rules.WEIGHT_UNIT_FACTORS, rules.WEIGHT_TYPE, "null")),
-        ("date_details", dates, "day", parse_integer_strict(F.col("day"), "int", "null")),
-        ("date_details", dates, "month", parse_integer_strict(F.col("month"), "int", "null")),
-        ("date_details", dates, "year", parse_integer_strict(F.col("year"), "int", "null")),
-    ]
+    checks = {
+        "legacy_users": (users, {"date_of_birth": date_rule("date_of_birth"), "join_date": date_rule("join_date")}),
+        "card_details": (cards, {"date_payment_confirmed": date_rule("date_payment_confirmed")}),
+        "store_details": (stores, {
+            "opening_date": date_rule("opening_date"),
+            "staff_numbers": parse_integer_strict(strip_characters(F.col("staff_numbers"), "[A-Za-z]"), "smallint",
+                                                  "null")}),
+        "product_details": (products, {
+            "date_added": date_rule("date_added"),
+            "product_price": parse_decimal_strict(strip_characters(F.col("product_price"), "£"), rules.PRICE_TYPE,
+                                                  "null"),
+            "weight": weight_to_kg(F.col("weight"), rules.WEIGHT_UNIT_FACTORS, rules.WEIGHT_TYPE, "null")}),
+        "date_details": (dates, {c: parse_integer_strict(F.col(c), "int", "null") for c in ("day", "month", "year")}),
+    }
     parts = []
-    for table, df, column, parsed in checks:
-        bad = df.where(F.col(column).isNotNull() & parsed.isNull())
-        parts.append(bad.groupBy(F.col(column).alias("raw_value")).agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                             "raw_value", "rows"))
+    for table, (df, rules_by_column) in checks.items():
+        # One pass per table: every checked column's failure, if any, as a (column, raw value) pair.
+        failures = F.array(*[
+            F.when(F.col(c).isNotNull() & parsed.isNull(),
+                   F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+            for c, parsed in rules_by_column.items()])
+        bad = df.select(F.explode(F.filter(failures, lambda x: x.isNotNull())).alias("_f")).select("_f.*")
+        parts.append(bad.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(table).alias("table_name"), "column_name", "raw_value", "rows"))
     return union_by_name(parts)
 
 
 def uuid_format_audit(raw: RawTables) -> DataFrame:
     """Canonical, fixable, invalid and null UUID values in the key columns the loads keep."""
-    sources = [
-        ("legacy_users", "user_uuid", cleaning.user_rows_kept(raw.legacy_users)),
-        ("orders_table", "user_uuid", raw.orders_table),
-        ("orders_table", "date_uuid", raw.orders_table),
-        ("date_details", "date_uuid", cleaning.date_rows_kept(raw.date_details).dropDuplicates()),
-        ("product_details", "uuid", cleaning.product_rows_kept(raw.product_details)),
-    ]
+    sources = {
+        "legacy_users": (cleaning.user_rows_kept(raw.legacy_users), ["user_uuid"]),
+        "orders_table": (raw.orders_table, ["user_uuid", "date_uuid"]),
+        "date_details": (cleaning.date_rows_kept(raw.date_details).dropDuplicates(), ["date_uuid"]),
+        "product_details": (cleaning.product_rows_kept(raw.product_details), ["uuid"]),
+    }
     parts = []
-    for table, column, df in sources:
-        form = uuid_form(F.col(column))
-        parts.append(df.agg(
-            F.count(F.when(form == "canonical", 1)).alias("canonical"),
-            F.count(F.when(form == "fixable", 1)).alias("fixable"),
-            F.count(F.when(form == "invalid", 1)).alias("invalid"),
-            F.count(F.when(F.col(column).isNull(), 1)).alias("nulls"),
-        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*"))
+    for table, (df, columns) in sources.items():
+        aggs = []
+        for column in columns:
+            form = uuid_form(F.col(column))
+            aggs += [F.count(F.when(form == "canonical", 1)).alias(f"{column}__canonical"),
+                     F.count(F.when(form == "fixable", 1)).alias(f"{column}__fixable"),
+                     F.count(F.when(form == "invalid", 1)).alias(f"{column}__invalid"),
+                     F.count(F.when(F.col(column).isNull(), 1)).alias(f"{column}__nulls")]
+        wide = df.agg(*aggs)
+        rows = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                         *[F.col(f"{c}__{k}").alias(k) for k in ("canonical", "fixable", "invalid", "nulls")])
+                for c in columns]
+        parts.append(wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*"))
     return union_by_name(parts)
 
 

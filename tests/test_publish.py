@@ -62,3 +62,17 @@ def test_violations_block_the_publish(spark, tmp_path):
     rows = build_star_schema(spark, Star.from_raw(RawTables.read(spark, data_dir("odd"))), warehouse).collect()
     assert any(r.key_violations > 0 for r in rows)
     assert warehouse.current_paths() == {}
+
+
+def test_unparsed_values_names_the_bad_raw_text(spark):
+    from salesmart.plans import quality
+
+    raw = raw_with_bad_user(spark)
+    tables = raw.as_dict()
+    # A made-up product whose weight has an unknown unit and whose price is not a number.
+    bad_product = spark.createDataFrame([(10**9, "n", "£abc", "3lb", "pets", "1", "2001-01-01", "u", "Removed", "P")],
+                                        RAW_SCHEMAS["product_details"])
+    tables["product_details"] = tables["product_details"].unionByName(bad_product)
+    got = {tuple(r) for r in quality.unparsed_values(RawTables(**tables)).collect()}
+    assert got == {("legacy_users", "join_date", "someday", 1), ("product_details", "weight", "3lb", 1),
+                   ("product_details", "product_price", "£abc", 1)}
