@@ -189,3 +189,13 @@ def test_three_forms_of_the_gap_between_sales_agree(spark):
         expected = sum(direct[year]) / len(direct[year]) if year in direct else None
         assert (mean is None and expected is None) or mean == pytest.approx(expected, rel=1e-12)
         assert (by_year[year] is None and mean is None) or by_year[year] == pytest.approx(mean, rel=1e-12)
+
+
+def test_next_sale_is_found_without_a_single_partition_window(spark):
+    from salesmart.operators.ordered import with_next_row
+
+    df = spark.range(1000).selectExpr("id", "id % 7 AS v")
+    plan = with_next_row(df, ["v", "id"], ["id"], ranges=4)._jdf.queryExecution().executedPlan().toString()
+    # The row-level window runs per range; only the table of range firsts (four rows) is unpartitioned.
+    assert "hashpartitioning(_range" in plan
+    assert plan.count("SinglePartition") <= 1
