@@ -30,10 +30,13 @@ def linked_components(edges: DataFrame, node: str, via: str, max_iterations: int
         # Jump once more: a node takes its label's own label, halving the rounds on long chains.
         jumped = hop.alias("a").join(hop.alias("b"), F.col("a._label") == F.col("b._n"), "left").select(
             F.col("a._n").alias("_n"), F.least(F.col("a._label"), F.col("b._label")).alias("_label"))
-        new_labels = jumped.checkpoint(eager=True)
-        changed = (new_labels.alias("a").join(labels.alias("b"), "_n")
-                   .where(F.col("a._label") != F.col("b._label")).limit(1).count())
-        labels = new_labels
+        # Mark the nodes whose label moved while saving, so the test for the end reads the saved rows.
+        previous = labels.select("_n", F.col("_label").alias("_before"))
+        new_labels = (jumped.join(previous, "_n")
+                      .withColumn("_moved", F.col("_label") != F.col("_before")).drop("_before")
+                      .checkpoint(eager=True))
+        changed = new_labels.where(F.col("_moved")).limit(1).count()
+        labels = new_labels.drop("_moved")
         if changed == 0:
             break
     else:
