@@ -116,267 +116,267 @@ def quarantined_rows(spark: SparkSession, source_dir: str, warehouse: Warehouse
 # ---------------------------------------------------------------- standing reports
 
 
-def stores_by_country(spark, source_dir):
+def stores_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.stores_by_country(_star(spark, source_dir))
 
 
-def top_localities(spark, source_dir):
+def top_localities(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_localities(_star(spark, source_dir))
 
 
-def top_sales_months(spark, source_dir):
+def top_sales_months(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_sales_months(_star(spark, source_dir))
 
 
-def sales_by_channel(spark, source_dir):
+def sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_by_channel(_star(spark, source_dir))
 
 
-def sales_share_by_store_type(spark, source_dir):
+def sales_share_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_share_by_store_type(_star(spark, source_dir))
 
 
-def top_year_months(spark, source_dir):
+def top_year_months(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_year_months(_star(spark, source_dir))
 
 
-def best_month_per_year(spark, source_dir):
+def best_month_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.best_month_per_year(_star(spark, source_dir))
 
 
-def best_month_per_year_any_year(spark, source_dir):
+def best_month_per_year_any_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.best_month_per_year_any_year(_star(spark, source_dir))
 
 
-def staff_by_country(spark, source_dir):
+def staff_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.staff_by_country(_star(spark, source_dir))
 
 
-def country_sales_by_store_type(spark, source_dir, country: str = "DE"):
+def country_sales_by_store_type(spark: SparkSession, source_dir: str, country: str = "DE") -> DataFrame:
     return reports.country_sales_by_store_type(_star(spark, source_dir), country)
 
 
-def avg_time_between_sales(spark, source_dir):
+def avg_time_between_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.avg_time_between_sales(_star(spark, source_dir))
 
 
 # ---------------------------------------------------------------- sales analytics
 
 
-def sales_by_year_month(spark, source_dir):
+def sales_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.sales_by_year_month(_star(spark, source_dir))
 
 
-def daily_sales(spark, source_dir):
+def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.daily_sales(_star(spark, source_dir))
 
 
-def monthly_sales_growth(spark, source_dir):
+def monthly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.monthly_sales_growth(_star(spark, source_dir))
 
 
-def cumulative_sales_by_year(spark, source_dir):
+def cumulative_sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.cumulative_sales_by_year(_star(spark, source_dir))
 
 
-def weekday_sales(spark, source_dir):
+def weekday_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.weekday_sales(_star(spark, source_dir))
 
 
-def hourly_sales_profile(spark, source_dir):
+def hourly_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.hourly_sales_profile(_star(spark, source_dir))
 
 
-def channel_mix_by_month(spark, source_dir):
+def channel_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.channel_mix_by_month(_star(spark, source_dir))
 
 
-def yearly_sales_by_country(spark, source_dir):
+def yearly_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.yearly_sales_by_country(_star(spark, source_dir))
 
 
-def monthly_sales_forecast(spark, source_dir):
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.monthly_sales_forecast(_star(spark, source_dir))
 
 
-def top_products_by_revenue(spark, source_dir):
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.top_products_by_revenue(_star(spark, source_dir))
 
 
-def product_rank_within_category(spark, source_dir):
+def product_rank_within_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.product_rank_within_category(_star(spark, source_dir))
 
 
-def sales_by_category(spark, source_dir):
+def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.sales_by_category(_star(spark, source_dir))
 
 
-def sales_by_weight_class(spark, source_dir):
+def sales_by_weight_class(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.sales_by_weight_class(_star(spark, source_dir))
 
 
-def available_product_sales_share(spark, source_dir):
+def available_product_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.available_product_sales_share(_star(spark, source_dir))
 
 
-def products_by_weight_class(spark, source_dir):
+def products_by_weight_class(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.products_by_weight_class(_star(spark, source_dir))
 
 
-def order_quantity_histogram(spark, source_dir):
+def order_quantity_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.order_quantity_histogram(_star(spark, source_dir))
 
 
-def sales_by_store(spark, source_dir):
+def sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.sales_by_store(_star(spark, source_dir))
 
 
-def store_rank_within_country(spark, source_dir):
+def store_rank_within_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.store_rank_within_country(_star(spark, source_dir))
 
 
-def sales_per_staff_member(spark, source_dir):
+def sales_per_staff_member(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.sales_per_staff_member(_star(spark, source_dir))
 
 
-def store_opening_cohort_sales(spark, source_dir):
+def store_opening_cohort_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.store_opening_cohort_sales(_star(spark, source_dir))
 
 
-def store_grid_sales(spark, source_dir):
+def store_grid_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.store_grid_sales(_star(spark, source_dir))
 
 
-def sales_by_country_and_channel(spark, source_dir):
+def sales_by_country_and_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.sales_by_country_and_channel(_star(spark, source_dir))
 
 
-def sales_by_time_period(spark, source_dir):
+def sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.sales_by_time_period(_star(spark, source_dir))
 
 
-def inactive_stores(spark, source_dir):
+def inactive_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.inactive_stores(_star(spark, source_dir))
 
 
-def sales_by_card_provider(spark, source_dir):
+def sales_by_card_provider(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.sales_by_card_provider(_star(spark, source_dir))
 
 
-def invalid_card_sales_share(spark, source_dir):
+def invalid_card_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.invalid_card_sales_share(_star(spark, source_dir))
 
 
-def card_validity_by_provider(spark, source_dir):
+def card_validity_by_provider(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.card_validity_by_provider(_star(spark, source_dir))
 
 
-def basket_size_by_store_type(spark, source_dir):
+def basket_size_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.basket_size_by_store_type(_star(spark, source_dir))
 
 
-def card_expiry_profile(spark, source_dir):
+def card_expiry_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.card_expiry_profile(_star(spark, source_dir))
 
 
-def product_listing_age_sales(spark, source_dir):
+def product_listing_age_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.product_listing_age_sales(_star(spark, source_dir))
 
 
-def approx_distinct_buyers_by_month(spark, source_dir):
+def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.approx_distinct_buyers_by_month(_star(spark, source_dir))
 
 
-def approx_sale_value_quantiles(spark, source_dir):
+def approx_sale_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.approx_sale_value_quantiles(_star(spark, source_dir))
 
 
-def approx_top_products(spark, source_dir):
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.approx_top_products(_star(spark, source_dir))
 
 
 # ---------------------------------------------------------------- customers
 
 
-def user_lifetime_value(spark, source_dir):
+def user_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.user_lifetime_value(_star(spark, source_dir))
 
 
-def repeat_customer_rate(spark, source_dir):
+def repeat_customer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.repeat_customer_rate(_star(spark, source_dir))
 
 
-def first_purchase_after_join(spark, source_dir):
+def first_purchase_after_join(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.first_purchase_after_join(_star(spark, source_dir))
 
 
-def customer_age_band_sales(spark, source_dir):
+def customer_age_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_age_band_sales(_star(spark, source_dir))
 
 
-def user_join_cohorts(spark, source_dir):
+def user_join_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.user_join_cohorts(_star(spark, source_dir))
 
 
-def users_without_orders(spark, source_dir):
+def users_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.users_without_orders(_star(spark, source_dir))
 
 
-def shared_card_user_groups(spark, source_dir):
+def shared_card_user_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.shared_card_user_groups(_star(spark, source_dir))
 
 
-def new_vs_returning_sales_by_month(spark, source_dir):
+def new_vs_returning_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.new_vs_returning_sales_by_month(_star(spark, source_dir))
 
 
-def cross_border_sales(spark, source_dir):
+def cross_border_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.cross_border_sales(_star(spark, source_dir))
 
 
-def phone_number_quality(spark, source_dir):
+def phone_number_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.phone_number_quality(_star(spark, source_dir))
 
 
 # ---------------------------------------------------------------- data quality
 
 
-def primary_key_violations(spark, source_dir):
+def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.primary_key_violations(_star(spark, source_dir))
 
 
-def foreign_key_violations(spark, source_dir):
+def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.foreign_key_violations(_star(spark, source_dir))
 
 
-def dimension_coverage(spark, source_dir):
+def dimension_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.dimension_coverage(_star(spark, source_dir))
 
 
-def varchar_width_profile(spark, source_dir):
+def varchar_width_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.varchar_width_profile(_star(spark, source_dir))
 
 
-def exact_duplicate_rows(spark, source_dir):
+def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.exact_duplicate_rows(_raw(spark, source_dir))
 
 
-def number_of_stores(spark, source_dir):
+def number_of_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.number_of_stores(_raw(spark, source_dir))
 
 
-def unparsed_values(spark, source_dir):
+def unparsed_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.unparsed_values(_raw(spark, source_dir))
 
 
-def uuid_format_audit(spark, source_dir):
+def uuid_format_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.uuid_format_audit(_raw(spark, source_dir))
 
 
-def sale_gaps(spark, source_dir):
+def sale_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.sale_gaps(_star(spark, source_dir))
 
 
-def late_order_audit(spark, source_dir):
+def late_order_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return quality.late_order_audit(raw, Star.from_raw(raw))
