@@ -234,9 +234,12 @@ def dropped_rows(raw: RawTables) -> DataFrame:
     all_null = F.lit(True)
     for c in cleaning.PRODUCT_VALUE_COLUMNS:
         all_null = all_null & F.col(c).isNull()
-    parts.append(tagged(products.where(all_null), "product_details", "empty_row", products.columns))
-    parts.append(tagged(products.where(~all_null & outside("category", rules.PRODUCT_CATEGORIES)),
-                        "product_details", "unknown_category", products.columns))
+    # One pass: each dropped product row with the first rule that drops it.
+    product_reason = F.when(all_null, F.lit("empty_row")).when(outside("category", rules.PRODUCT_CATEGORIES),
+                                                                 F.lit("unknown_category"))
+    parts.append(products.where(product_reason.isNotNull()).select(
+        F.lit("product_details").alias("table_name"), product_reason.alias("reason"),
+        F.to_json(F.struct(*[F.col(c) for c in products.columns])).alias("raw_row")))
 
     dates = _row_ids(raw.date_details)
     date_cols = raw.date_details.columns
