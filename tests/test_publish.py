@@ -76,3 +76,17 @@ def test_unparsed_values_names_the_bad_raw_text(spark):
     got = {tuple(r) for r in quality.unparsed_values(RawTables(**tables)).collect()}
     assert got == {("legacy_users", "join_date", "someday", 1), ("product_details", "weight", "3lb", 1),
                    ("product_details", "product_price", "£abc", 1)}
+
+
+def test_raw_rows_minus_dropped_rows_equal_published_rows(spark):
+    from pyspark.sql import functions as F
+
+    from salesmart.plans import quality
+    from salesmart.plans.schemas import PUBLISHED_NAMES
+
+    raw = RawTables.read(spark, data_dir("odd"))
+    star = Star.from_raw(raw).as_published()
+    dropped = {r.table_name: r.n for r in quality.dropped_rows(raw).groupBy("table_name")
+               .agg(F.count(F.lit(1)).alias("n")).collect()}
+    for name, df in raw.as_dict().items():
+        assert df.count() - dropped.get(name, 0) == star[PUBLISHED_NAMES[name]].count(), name
