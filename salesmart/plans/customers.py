@@ -168,3 +168,27 @@ def cross_border_sales(star: Star) -> DataFrame:
     return per_store.join(stores, "store_code").groupBy("store_country", "buyer_country").agg(
         F.sum("fact_rows").cast("long").alias("orders"),
         F.sum("sales").cast(rules.SALES_TYPE).alias("total_sales"))
+
+
+def purchase_interval_by_country(star: Star) -> DataFrame:
+    """Mean days between a user's consecutive purchases, pooled per buyer country.
+
+    A user's consecutive gaps add up to their last moment minus their first, so the
+    pooled mean needs only each user's first and last moments and number of purchases:
+    no window over a user's rows, however many a user has. Users with fewer than two
+    timed purchases have no gaps and are left out; country_code is the user's agreed
+    country (null if unknown or mixed).
+    """
+    timed = with_dates(star.orders.where(F.col("user_uuid").isNotNull()), star.dates, ["moment"], "inner") \
+        .where(F.col("moment").isNotNull())
+    per_user = timed.groupBy("user_uuid").agg(
+        F.min("moment").alias("_first"), F.max("moment").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    spans = per_user.where(F.col("_n") >= 2).select(
+        "user_uuid", F.timestamp_diff("SECOND", F.col("_first"), F.col("_last")).alias("_span"),
+        (F.col("_n") - 1).alias("_gaps"))
+    joined = spans.join(_user_country(star.users), "user_uuid", "left")
+    out = joined.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("_span").alias("_span"), F.sum("_gaps").alias("_gaps"))
+    return out.select("country_code", "users",
+                      (F.col("_span").cast("double") / F.col("_gaps").cast("double") / F.lit(86400.0))
+                      .alias("mean_days_between"))

@@ -334,6 +334,10 @@ def cross_border_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.cross_border_sales(_star(spark, source_dir))
 
 
+def purchase_interval_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.purchase_interval_by_country(_star(spark, source_dir))
+
+
 def phone_number_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.phone_number_quality(_star(spark, source_dir))
 
