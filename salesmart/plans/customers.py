@@ -192,3 +192,11 @@ def purchase_interval_by_country(star: Star) -> DataFrame:
     return out.select("country_code", "users",
                       (F.col("_span").cast("double") / F.col("_gaps").cast("double") / F.lit(86400.0))
                       .alias("mean_days_between"))
+
+
+def buyers_by_month(star: Star) -> DataFrame:
+    """Exact distinct buyers and orders per (year, month), the exact twin of the estimate."""
+    dated = with_dates(star.orders.where(F.col("user_uuid").isNotNull()), star.dates, ["year", "month"], "inner")
+    per_user = dated.groupBy("year", "month", "user_uuid").agg(F.count(F.lit(1)).alias("_rows"))
+    return per_user.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("_rows").cast("long").alias("orders"))

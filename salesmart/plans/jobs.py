@@ -338,6 +338,14 @@ def purchase_interval_by_country(spark: SparkSession, source_dir: str) -> DataFr
     return customers.purchase_interval_by_country(_star(spark, source_dir))
 
 
+def buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.buyers_by_month(_star(spark, source_dir))
+
+
+def category_sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.category_sales_by_channel(_star(spark, source_dir))
+
+
 def phone_number_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.phone_number_quality(_star(spark, source_dir))
 

@@ -459,3 +459,15 @@ def product_listing_age_sales(star: Star) -> DataFrame:
         F.sum("_rows").cast("long").alias("orders"),
         F.sum("_units").cast("long").alias("units"),
         F.sum(F.col("_units") * F.col("product_price")).cast(rules.SALES_TYPE).alias("total_sales"))
+
+
+def category_sales_by_channel(star: Star) -> DataFrame:
+    """Orders, units and sales per product category and channel (web portal or offline)."""
+    per = star.orders.groupBy("store_code", "product_code").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("product_quantity").alias("_units"))
+    priced = per.join(star.products.select("product_code", "category", "product_price"), "product_code")
+    joined = priced.join(web_stores(star.stores), "store_code", "left")
+    return joined.groupBy("category", channel(F.col("is_web")).alias("location")).agg(
+        F.sum("_rows").cast("long").alias("orders"),
+        F.sum("_units").cast("long").alias("units"),
+        F.sum(F.col("_units") * F.col("product_price")).cast(rules.SALES_TYPE).alias("total_sales"))
