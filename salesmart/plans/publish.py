@@ -94,7 +94,8 @@ def build_star_schema(spark: SparkSession, star: Star, warehouse: Warehouse) ->
     part-way is never published (see ``Warehouse``).
     """
     rows = [(r.table_name, int(r.row_count), int(r.key_violations)) for r in star_checks(star).collect()]
-    stale = {name: warehouse.unpublished_versions(name) for name in star.as_published()}
+    stale = warehouse.unpublished(["dim_users", "dim_card_details", "dim_store_details", "dim_products",
+                                   "orders_table", "dim_date_times"])
     for name, versions in stale.items():
         if versions:
             log.warning("ignoring %d unpublished version(s) of %s left by a stopped run", len(versions), name)

@@ -60,6 +60,11 @@ class Warehouse:
         self.commit(paths, version)
         return paths
 
+    def unpublished(self, names) -> dict[str, list[str]]:
+        """``unpublished_versions`` for several tables, reading the commit records once."""
+        commits = self._commits()
+        return {name: self.unpublished_versions(name, commits) for name in names}
+
     def current_paths(self) -> dict[str, str]:
         """Published path of every table, from the newest commit naming it."""
         latest: dict[str, tuple[str, str]] = {}
@@ -75,9 +80,10 @@ class Warehouse:
             raise KeyError(f"table {name!r} has not been published under {self.root}")
         return self.spark.read.parquet(path)
 
-    def unpublished_versions(self, name: str) -> list[str]:
+    def unpublished_versions(self, name: str, commits=None) -> list[str]:
         """Version folders of a table that no commit names: output of runs that stopped part-way."""
-        committed = {row.path.rstrip("/") for row in self._commits() if row.table_name == name}
+        commits = self._commits() if commits is None else commits
+        committed = {row.path.rstrip("/") for row in commits if row.table_name == name}
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
