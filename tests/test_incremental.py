@@ -18,7 +18,9 @@ def rows(df):
 
 def test_user_merge_is_independent_of_batch_order(spark):
     users = RawTables.read(spark, data_dir("odd")).legacy_users
-    batches = [users.where(F.pmod(F.col("index"), F.lit(3)) == i) for i in range(3)]
+    # Three batches covering the whole table, split by ranges of the row index.
+    batches = [users.where(F.col("index") < 500), users.where(F.col("index").between(500, 999)),
+               users.where(F.col("index") >= 1000)]
 
     def merged(order):
         current = None
