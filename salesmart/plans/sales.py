@@ -318,9 +318,10 @@ def sales_by_time_period(star: Star) -> DataFrame:
 def inactive_stores(star: Star, idle_seconds: int = 365 * 86400) -> DataFrame:
     """Stores with no sale in the last year of the data, or none at all."""
     moments = with_dates(star.orders.select("date_uuid", "store_code"), star.dates, ["moment"], "inner")
-    latest = moments.agg(F.max("moment")).scalar()
-    last_sale = (moments.where(F.col("store_code").isNotNull() & F.col("moment").isNotNull())
-                 .groupBy("store_code").agg(F.max("moment").alias("last_sale")))
+    # One aggregate per store code (the null code included), reused for the overall latest moment.
+    per_store = moments.groupBy("store_code").agg(F.max("moment").alias("last_sale"))
+    latest = per_store.agg(F.max("last_sale")).scalar()
+    last_sale = per_store.where(F.col("store_code").isNotNull() & F.col("last_sale").isNotNull())
     joined = star.stores.select("store_code", "store_type", "country_code").join(last_sale, "store_code", "left")
     idle = F.timestamp_diff("SECOND", F.col("last_sale"), latest)
     return joined.where(F.col("last_sale").isNull() | (idle > F.lit(idle_seconds))).select(
