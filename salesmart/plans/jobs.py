@@ -392,3 +392,8 @@ def sale_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_order_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return quality.late_order_audit(raw, Star.from_raw(raw))
+
+
+def late_orders_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return quality.late_orders_by_store(raw, Star.from_raw(raw))

@@ -271,3 +271,13 @@ __all__ = [
     "uuid_format_audit",
     "varchar_width_profile",
 ]
+
+
+def late_orders_by_store(raw: RawTables, star: Star) -> DataFrame:
+    """Late-arriving orders per store code, with their mean and largest lateness in seconds."""
+    late = late_order_audit(raw, star).select("index", "lateness_seconds")
+    stores = raw.orders_table.select("index", "store_code").dropDuplicates(["index"])
+    return late.join(stores, "index").groupBy("store_code").agg(
+        F.count(F.lit(1)).alias("late_orders"),
+        (F.sum("lateness_seconds").cast("double") / F.count(F.lit(1)).cast("double")).alias("mean_lateness_seconds"),
+        F.max("lateness_seconds").alias("max_lateness_seconds"))
