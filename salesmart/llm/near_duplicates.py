@@ -4,12 +4,14 @@
    of the shingles' exponentially distributed hashes, kept as a power of a base. Sketches
    of parts merge by taking the larger register, and equal sets have equal sketches.
 2. Documents with equal sets form a class, of which one stands for all.
-3. Registers are taken in bands. Classes that agree in a whole band share a bucket; each is
-   paired with the most central class there, the one that shares most buckets with others.
-4. A pair's similarity is estimated by likelihood from all registers and both set sizes.
-   Unlikely pairs go; the others are confirmed on their full sets.
-5. Confirmed links form components. Pairs in a bucket that are still in different
-   components get the same treatment, so a link does not depend on the central class.
+3. Registers are taken in bands. Classes that agree in a whole band share a bucket. Each is
+   compared in full with the most central class it meets, the one that shares most buckets
+   with others; similar ones are linked, and links form components.
+4. Links may be left between classes that met but lie in different components. For two with
+   the same centre, what each shares with it and a bitmap of the rest of its set bound what
+   they can share. Nearly all pairs of a large group fail that bound and are never formed.
+5. The similarity of the others is estimated by likelihood from all registers and both set
+   sizes. Unlikely pairs go; the rest are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.shingles import shingle_sets
@@ -36,6 +38,8 @@ REGISTERS = BANDS * ROWS
 BASE, RATE, MOST = 1.001, 20.0, 2**16 - 1
 #: Pairs estimated below this are not compared in full: five standard errors under the threshold.
 LEAST_ESTIMATE = LEAST_PERCENT / 100 - 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
+#: Bits of the map of what a set has beside its centre's shingles.
+REST_BITS = 512
 #: Shingles hashed at once.
 BLOCK = 4096
 
@@ -93,41 +97,70 @@ def _estimated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pairs in batches:
         if len(pairs):
             a, b = (np.frombuffer(b"".join(pairs[c]), dtype="<u2").reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
-            pairs["estimate"] = estimate_similarity(a, b, pairs["size_a"].to_numpy(), pairs["size_b"].to_numpy())
-            yield pairs.loc[pairs["estimate"] >= LEAST_ESTIMATE, ["a", "b", "estimate"]]
+            estimate = estimate_similarity(a, b, pairs["size_a"].to_numpy(), pairs["size_b"].to_numpy())
+            yield pairs.loc[estimate >= LEAST_ESTIMATE, ["a", "b"]]
 
 
-def _confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many shingles the sets of a and b share, and a bitmap of those that only b has."""
     for pairs in batches:
-        linked = []
+        shared, rest = [], []
         for a, b in zip(shingle_sets(pairs["text_a"]), shingle_sets(pairs["text_b"])):
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            linked.append(100 * shared >= LEAST_PERCENT * (len(a) + len(b) - shared))
-        yield pairs.loc[linked, ["a", "b"]]
+            own = np.setdiff1d(b, a, assume_unique=True)
+            shared.append(len(b) - len(own))
+            bits = np.zeros(REST_BITS, dtype=np.uint8)
+            bits[own % np.uint64(REST_BITS)] = 1
+            rest.append(np.packbits(bits).view(np.int64).tolist())
+        yield pairs[["a", "b"]].assign(shared=shared, rest=rest)
 
 
-class _Linker:
-    """Pairs of classes, each named by its smallest document, to confirmed links."""
+def _similar(shared: Column, size_a: Column, size_b: Column) -> Column:
+    """Whether sets of these sizes that share so many shingles are similar enough."""
+    return 100 * shared >= LEAST_PERCENT * (size_a + size_b - shared)
 
-    def __init__(self, classes: DataFrame, texts: DataFrame):
-        self.sketches = classes.select("document", "n_shingles", "registers")
-        self.texts = texts
 
-    def side(self, table: DataFrame, name: str, **columns: str) -> DataFrame:
-        return table.select(F.col("document").alias(name), *[F.col(c).alias(f"{new}_{name}") for new, c in columns.items()])
+def _side(table: DataFrame, name: str, *columns: str) -> DataFrame:
+    return table.select(F.col("document").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
-    def estimates(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that may be similar enough, with their estimated similarity."""
-        with_sketches = pairs.join(self.side(self.sketches, "a", size="n_shingles", registers="registers"), "a").join(
-            self.side(self.sketches, "b", size="n_shingles", registers="registers"), "b")
-        kind = self.sketches.schema["document"].dataType.simpleString()
-        return with_sketches.mapInPandas(_estimated, f"a {kind}, b {kind}, estimate double")
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets are similar enough."""
-        with_texts = pairs.select("a", "b").join(self.side(self.texts, "b", text="text"), "b").join(
-            self.side(self.texts, "a", text="text"), "a")
-        return with_texts.mapInPandas(_confirmed, pairs.select("a", "b").schema)
+def compare_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents with the number of shingles they share and a map of b's others."""
+    with_texts = pairs.join(_side(texts, "b", "text"), "b").join(_side(texts, "a", "text"), "a")
+    kind = texts.schema["document"].dataType.simpleString()
+    return with_texts.mapInPandas(_compared, f"a {kind}, b {kind}, shared long, rest array<long>")
+
+
+def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs that may be similar enough by their registers."""
+    with_sketches = pairs.join(_side(classes, "a", "size", "registers"), "a").join(_side(classes, "b", "size", "registers"), "b")
+    kind = classes.schema["document"].dataType.simpleString()
+    return with_sketches.mapInPandas(_estimated, f"a {kind}, b {kind}")
+
+
+def open_pairs(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Pairs that may be similar and are not yet in one component.
+
+    ``members`` holds (document, bucket). ``placed`` has a row per document: component,
+    size, centre, shared (shingles it has in common with the centre) and rest (a map of its others).
+    """
+    a, b = placed.alias("a"), placed.alias("b")
+    bits = lambda x, y: F.aggregate(F.zip_with(x, y, lambda i, j: F.bit_count(i.bitwiseAND(F.bitwise_not(j)))), F.lit(0), lambda m, n: m + n)
+    # Every bit that only one map has stands for at least one shingle that the other set lacks.
+    beside = F.least(*[F.col(f"{x}.size") - F.col(f"{x}.shared") - bits(F.col(f"{x}.rest"), F.col(f"{y}.rest")) for x, y in ("ab", "ba")])
+    common = F.least("a.shared", "b.shared")
+    sizes = (F.col("a.size"), F.col("b.size"))
+    # The cheap bound without the maps comes first.
+    possible = _similar(F.least(common + F.least(sizes[0] - F.col("a.shared"), sizes[1] - F.col("b.shared")), *sizes), *sizes) & \
+        _similar(common + beside, *sizes)
+    pair = [F.col("a.document").alias("a"), F.col("b.document").alias("b")]
+    same = a.join(b, (F.col("a.centre") == F.col("b.centre")) & (F.col("a.component") < F.col("b.component")) & possible).select(*pair)
+    met = members.join(placed.select("document", "component", "size", "centre"), "document")
+    mixed = met.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.min("centre").alias("first"), F.max("centre").alias("last")).where("low < high and first < last")
+    met = met.join(mixed.select("bucket"), "bucket", "left_semi")
+    other = met.alias("a").join(met.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component"))
+                                & (F.col("a.centre") != F.col("b.centre")) & _similar(F.least(*sizes), *sizes)).select(*pair)
+    return same.union(other).distinct()
 
 
 def _saved(df: DataFrame, purpose: str) -> DataFrame:
@@ -161,24 +194,24 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     central = members.groupBy("document").agg(F.sum("n").alias("centrality"))
     texts = _saved(asked.join(central.select("document").hint("shuffle_hash"), "document", "left_semi")
                    .withColumnRenamed("_text", "text"), "texts")
-    linker = _Linker(_saved(classes.join(central, "document", "left_semi"), "classes"), texts)
-
-    centres = members.join(central, "document").groupBy("bucket").agg(
-        F.max_by("document", F.struct("centrality", "document")).alias("a"))
-    stars = members.join(centres, "bucket").where("a <> document").select("a", F.col("document").alias("b")).distinct()
-    # The likeliest centre of each class is enough for most of them.
-    best = linker.estimates(stars).groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
-    links = _saved(linker.links(best.select("a", "b")), "links")
-    found = _saved(connected_components(links), "components")
-
-    placed = members.join(found, F.col("document") == F.col("node"), "left").select(
-        "bucket", "document", F.coalesce("component", "document").alias("component"))
-    parted = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = placed.join(parted.select("bucket"), "bucket", "left_semi")
-    a, b = open_members.alias("a"), open_members.alias("b")
-    rest = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component"))).select(
-        F.col("a.document").alias("a"), F.col("b.document").alias("b")).distinct()
-    more = linker.links(linker.estimates(rest))
+    classes = _saved(classes.join(central, "document").withColumnRenamed("n_shingles", "size"), "classes")
+
+    weight = F.struct("centrality", "document")
+    centres = members.join(central, "document").groupBy("bucket").agg(F.max(weight).alias("centre"))
+    stars = members.join(centres, "bucket").groupBy("document").agg(F.max("centre")["document"].alias("centre"))
+    compared = _saved(compare_sets(stars.select(F.col("centre").alias("a"), F.col("document").alias("b")), texts), "stars")
+    placed = classes.select("document", "size").join(compared.withColumnRenamed("b", "document"), "document").withColumnRenamed("a", "centre")
+    centre_sizes = classes.select(F.col("document").alias("centre"), F.col("size").alias("centre_size"))
+    links = _saved(placed.join(centre_sizes, "centre").where(_similar(F.col("shared"), F.col("size"), F.col("centre_size")))
+                   .select(F.col("centre").alias("a"), F.col("document").alias("b")), "links")
+    found = connected_components(links)
+    placed = _saved(placed.join(found, F.col("document") == F.col("node"), "left").select(
+        "document", "size", "centre", "shared", "rest", F.coalesce("component", "document").alias("component")), "placed")
+
+    rest = likely_pairs(open_pairs(members.select("document", "bucket"), placed), classes)
+    sizes = [classes.select(F.col("document").alias(c), F.col("size").alias(f"size_{c}")) for c in "ab"]
+    more = compare_sets(rest, texts).join(sizes[0], "a").join(sizes[1], "b").where(
+        _similar(F.col("shared"), F.col("size_a"), F.col("size_b"))).select("a", "b")
     final = connected_components(links.union(more))
 
     grouped = marks.join(final, F.col("first") == F.col("node"), "left").select(
