@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
-PLAIN_DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?$"
+DECIMAL_TEXT = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*\z"
+PLAIN_DECIMAL_TEXT = r"\A[+-]?\d+(\.\d+)?\z"
 
 
 def fail_unparsed(raw: Column, parsed: Column, what: str, errors: str = "raise") -> Column:
@@ -49,7 +50,16 @@ def parse_number_lenient(col: Column, type_name: str = "double") -> Column:
     return F.when(col.rlike(PLAIN_DECIMAL_TEXT), col.try_cast(type_name))
 
 
+def date_shape(fmt: str) -> str:
+    """The whole-value pattern of a date format: four-digit year, month name, one- or two-digit month and day."""
+    parts = {"yyyy": r"\d{4}", "MMMM": "[A-Za-z]+", "M": r"\d{1,2}", "d": r"\d{1,2}"}
+    return r"\A" + re.sub("[A-Za-z]+", lambda m: parts[m[0]], fmt) + r"\z"
+
+
 def parse_mixed_dates(col: Column, formats: Sequence[str], errors: str = "raise") -> Column:
-    """Dates whose format varies by row: the first format that parses wins."""
-    parsed = F.coalesce(*[F.try_to_date(col, fmt) for fmt in formats])
+    """Dates whose format varies by row: the first format that parses wins.
+
+    The shape is checked first because Spark also reads longer numbers, such as day 016.
+    """
+    parsed = F.coalesce(*[F.when(col.rlike(date_shape(fmt)), F.try_to_date(col, fmt)) for fmt in formats])
     return fail_unparsed(col, parsed, "date", errors)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import fail_unparsed
 
-CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-HEX32 = r"^[0-9a-f]{32}$"
+CANONICAL_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+HEX32 = r"\A[0-9a-f]{32}\z"
 
 
 def _unbraced_lower(col: Column) -> Column:
-    return F.regexp_replace(F.lower(col), r"^\{(.*)\}$", "$1")
+    return F.regexp_replace(F.lower(col), r"\A\{(.*)\}\z", "$1")
 
 
 def canonical_uuid(col: Column, errors: str = "raise") -> Column:

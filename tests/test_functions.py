@@ -152,3 +152,32 @@ def test_luhn_agrees_with_the_textbook_rule(spark):
     collect()
     got = apply(spark, samples, luhn_valid)
     assert got == [brute_luhn(d) for d in samples]
+
+
+def test_phone_rule_covers_every_prefix_and_digit_group(spark):
+    """Invented numbers."""
+    from salesmart.functions.phone import clean_phone
+
+    groups = ["12345 6789", "12345-67890", "123467890", "1234 567 890", "123 456 789", "123-456-7890", "12 3456 7890"]
+    good = {f"{prefix}{g}": "0" + g.replace(" ", "").replace("-", "") for g in groups for prefix in ("0", "+44", "+44 ", "+44(0)", "+44 (0) ")}
+    good |= {"0044 123 456 7890": "00441234567890", "01144(0)1234567890": "011441234567890", "(0123) 456 7890": "01234567890",
+             "0(123)4567890": "01234567890", "+44(123) 456-7890": "01234567890", "0123 456 7890 ext.123": "01234567890ext.123",
+             "0123 456 7890x1234": "01234567890x1234", "0123 456 7890#123": "01234567890#123"}
+    bad = ["0123 456 7890\n", "0123\t456 7890", "0123  456 7890", "(0123 456 7890", "0123) 456 7890", "+49 123 456 7890", "0123 456 78901",
+           "0123 456 7890 x12", "123 456 7890", "x 0123 456 7890", ""]
+    rows = spark.createDataFrame([(n,) for n in [*good, *bad]], "n string").select(
+        "n", clean_phone(F.col("n"), rules.UK_PHONE_PATTERN, rules.PHONE_REWRITES).alias("clean")).collect()
+    assert {r["n"]: r["clean"] for r in rows} == good | dict.fromkeys(bad)
+
+
+def test_patterns_match_whole_values(spark):
+    from salesmart.functions.parsing import parse_mixed_dates, parse_number_lenient
+    from salesmart.functions.uuids import uuid_form
+
+    key = "0" * 8 + "-0000-0000-0000-" + "0" * 12
+    row = spark.createDataFrame([("51.5\n", "ABCDE12345\n", key + "\n")], "n string, junk string, id string").select(
+        parse_number_lenient(F.col("n")).alias("n"), F.col("junk").rlike(rules.JUNK_TOKEN_PATTERN).alias("junk"), uuid_form(F.col("id")).alias("id")).first()
+    assert tuple(row) == (None, False, "invalid")
+    dates = ["1968-010-16", "1968-10-016", "1968/1/6", "October 1968 6", "06 October 1968", "1968-10-16\n", "68-10-16"]
+    got = spark.createDataFrame([(d,) for d in dates], "d string").select(parse_mixed_dates(F.col("d"), rules.DATE_FORMATS, "null").alias("d"))
+    assert [str(r["d"]) for r in got.collect()] == ["None", "None", "1968-01-06", "1968-10-06", "1968-10-06", "None", "None"]
