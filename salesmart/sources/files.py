@@ -9,32 +9,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
 
+#: Stands for quoted empty text while a CSV file is read, which Spark would take for null. A private-use character.
+EMPTY_TEXT = "\ue000"
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, null_values: Sequence[str] = ()) -> DataFrame:
     """CSV files whose first line is the header, read with a declared schema.
 
-    Quoted fields may span lines. Columns are taken by position from the declared schema,
-    so an unnamed first header (a row-number column) is simply ``_c0`` there. ``null_values`` lists text markers that
-    mean missing; they become null in every text column after the scan.
+    Quoted fields may span lines. The header must name the schema's columns in order; an
+    unnamed column is called ``_c`` and its place there. A record with missing or extra
+    fields, or a value of another type, stops the job. An empty field is null, and a quoted
+    empty one is empty text. ``null_values`` lists further text markers that mean missing.
     """
-    df = (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
-          .option("escape", '"').csv(path))
-    if null_values:
-        markers = list(null_values)
-        df = df.select(*[
-            F.when(F.col(f.name).isin(markers), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, StringType) else F.col(f.name)
-            for f in df.schema.fields
-        ])
-    return df
+    options = {"header": "true", "multiLine": "true", "escape": '"'}
+    names = spark.read.options(**options).csv(path).columns
+    if names != schema.fieldNames():
+        raise ValueError(f"{path} has the columns {names}, not {schema.fieldNames()}")
+    # Without column pruning, every record is checked in full.
+    df = spark.read.schema(schema).options(
+        **options, emptyValue=EMPTY_TEXT, mode="FAILFAST", columnPruning="false").csv(path)
+    markers = list(null_values)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, F.lit("")).when(~F.col(c).isin(markers), F.col(c)) for c in text})
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """JSON records: one record (or one array of records) per line, splittable across tasks.
 
     Pass ``multi_line=True`` for files holding one pretty-printed array or record; each
-    such file is then read whole by one task.
+    such file is then read whole by one task. A record that is cut off or not JSON stops the job.
     """
-    return spark.read.schema(schema).option("multiLine", str(multi_line).lower()).json(path)
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("multiLine", str(multi_line).lower()).json(path)
 
 
 def read_column_json(spark: SparkSession, path: str, columns: Sequence[str], label: str = "row_label") -> DataFrame:
@@ -43,11 +48,13 @@ def read_column_json(spark: SparkSession, path: str, columns: Sequence[str], lab
     Each file is read whole (so a file is one task and the work spreads by file count),
     its two levels of objects are exploded into (file, column, label, value) cells, and
     the cells are gathered back into rows by (file, label). Values arrive as text.
-    Columns missing from a file are null.
+    Columns missing from a file are null. A file that is not such an object stops the job,
+    with its name.
     """
     cells_type = MapType(StringType(), MapType(StringType(), StringType()))
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_file"), F.from_json("value", cells_type).alias("_m"))
+        F.col("_metadata.file_path").alias("_file"), F.coalesce(F.from_json("value", cells_type), F.raise_error(
+            F.concat(F.lit("not column-oriented JSON: "), F.col("_metadata.file_path")))).alias("_m"))
     cells = (files.select("_file", F.explode("_m").alias("_column", "_cells"))
              .select("_file", "_column", F.explode("_cells").alias(label, "_value")))
     return cells.groupBy("_file", label).agg(

@@ -5,13 +5,9 @@ one task, and runs a page extractor on the executors. The first row of every pag
 as its header; pages are stacked by column name (a column missing from a page is null) and
 rows repeating the header are dropped.
 
-The default extractor, ``text_layer_table``, handles simple PDFs whose pages draw each cell
-as a positioned text string (``Td``/``Tm`` then ``Tj``/``TJ``), in uncompressed or
-Flate-compressed content streams. It groups strings into rows by their baseline and into
-columns by the header strings' left edges. Scanned pages, multi-line cells and other
-encodings are out of its reach: a file from which it reads no table stops the job with the
-file's name, rather than silently giving no rows. Pass another extractor (any function
-from file bytes to a list of pages, each a list of rows of cell text) for those.
+The extractor is the caller's: any function from a file's bytes to a list of pages, each a
+list of rows of cell text, such as a wrapper of a PDF package installed on the executors. A
+file from which it reads no table stops the job with the file's name.
 
 This module imports nothing else from the package, so Spark can ship it to Python
 workers by value.
@@ -19,128 +15,11 @@ workers by value.
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Callable, Sequence
 
-OBJECT = re.compile(rb"(\d+)\s+(\d+)\s+obj(.*?)endobj", re.S)
-STREAM = re.compile(rb"stream\r?\n(.*?)\r?\nendstream", re.S)
-TOKEN = re.compile(rb"\((?:\\.|[^\\)])*\)|\[|\]|/[^\s/\[\]()<>]+|[-+]?\d*\.?\d+|[A-Za-z'\"*]+")
-
 Page = list[list[str]]
 
 
-def _unescape(literal: bytes) -> str:
-    body = literal[1:-1]
-    out = bytearray()
-    i = 0
-    while i < len(body):
-        ch = body[i]
-        if ch == 0x5C and i + 1 < len(body):
-            nxt = body[i + 1]
-            mapping = {ord("n"): 10, ord("r"): 13, ord("t"): 9, ord("b"): 8, ord("f"): 12}
-            out.append(mapping.get(nxt, nxt))
-            i += 2
-            continue
-        out.append(ch)
-        i += 1
-    return out.decode("latin-1")
-
-
-def _objects(data: bytes) -> dict[int, bytes]:
-    return {int(m.group(1)): m.group(3) for m in OBJECT.finditer(data)}
-
-
-def _content(obj: bytes) -> bytes:
-    match = STREAM.search(obj)
-    if not match:
-        return b""
-    raw = match.group(1)
-    return zlib.decompress(raw) if b"/FlateDecode" in obj[: match.start()] else raw
-
-
-def _page_contents(data: bytes) -> list[bytes]:
-    objects = _objects(data)
-    pages_root = next((o for o in objects.values() if re.search(rb"/Type\s*/Pages\b", o)), None)
-    if pages_root is None:
-        return []
-    kids = re.search(rb"/Kids\s*\[(.*?)\]", pages_root, re.S)
-    order = [int(n) for n in re.findall(rb"(\d+)\s+\d+\s+R", kids.group(1))] if kids else []
-    contents = []
-    for number in order:
-        page = objects.get(number, b"")
-        refs = re.search(rb"/Contents\s*(\[(.*?)\]|(\d+)\s+\d+\s+R)", page, re.S)
-        if not refs:
-            contents.append(b"")
-            continue
-        numbers = [int(n) for n in re.findall(rb"(\d+)\s+\d+\s+R", refs.group(1))]
-        contents.append(b"\n".join(_content(objects.get(n, b"")) for n in numbers))
-    return contents
-
-
-def _positioned_strings(content: bytes) -> list[tuple[float, float, str]]:
-    items, operands = [], []
-    x = y = 0.0
-    line_x = line_y = 0.0
-    in_array, parts = False, []
-    for token in TOKEN.findall(content):
-        if token == b"[":
-            in_array, parts = True, []
-        elif token == b"]":
-            in_array = False
-            operands.append("".join(parts))
-        elif token.startswith(b"("):
-            text = _unescape(token)
-            (parts if in_array else operands).append(text)
-        elif re.fullmatch(rb"[-+]?\d*\.?\d+", token):
-            if not in_array:
-                operands.append(float(token))
-        elif token.startswith(b"/"):
-            operands.append(token.decode("latin-1"))
-        else:
-            op = token.decode("latin-1")
-            nums = [o for o in operands if isinstance(o, float)]
-            if op == "BT":
-                x = y = line_x = line_y = 0.0
-            elif op in ("Td", "TD") and len(nums) >= 2:
-                line_x, line_y = line_x + nums[-2], line_y + nums[-1]
-                x, y = line_x, line_y
-            elif op == "Tm" and len(nums) >= 6:
-                line_x, line_y = nums[-2], nums[-1]
-                x, y = line_x, line_y
-            elif op in ("Tj", "TJ", "'", '"'):
-                texts = [o for o in operands if isinstance(o, str) and not o.startswith("/")]
-                if texts:
-                    items.append((x, y, texts[-1]))
-            operands = []
-    return items
-
-
-def text_layer_table(data: bytes) -> list[Page]:
-    """Rows of cell text for every page: first row the header, cells aligned to header columns."""
-    pages = []
-    for content in _page_contents(data):
-        items = _positioned_strings(content)
-        rows: dict[float, list[tuple[float, str]]] = {}
-        for x, y, text in items:
-            rows.setdefault(round(y, 1), []).append((x, text))
-        ordered = [sorted(cells) for _y, cells in sorted(rows.items(), key=lambda kv: -kv[0])]
-        if not ordered:
-            pages.append([])
-            continue
-        header = ordered[0]
-        edges = [x for x, _t in header]
-        table = [[t for _x, t in header]]
-        for cells in ordered[1:]:
-            row = [""] * len(edges)
-            for x, text in cells:
-                column = max((i for i, edge in enumerate(edges) if edge <= x + 0.5), default=0)
-                row[column] = f"{row[column]} {text}".strip() if row[column] else text
-            table.append(row)
-        pages.append(table)
-    return pages
-
-
 def _extract_batches(extractor: Callable[[bytes], list[Page]]):
     import pandas as pd
 
@@ -150,7 +29,7 @@ def _extract_batches(extractor: Callable[[bytes], list[Page]]):
             for path, content in zip(batch["path"], batch["content"]):
                 pages = extractor(bytes(content))
                 if not any(pages):
-                    raise ValueError(f"no text-layer table found in {path}; pass an extractor that can read it")
+                    raise ValueError(f"no table found in {path}")
                 for page_number, rows in enumerate(pages, start=1):
                     if not rows:
                         continue
@@ -168,7 +47,7 @@ def _extract_batches(extractor: Callable[[bytes], list[Page]]):
 
 
 def read_pdf_tables(spark, path: str, columns: Sequence[str],
-                    extractor: Callable[[bytes], list[Page]] = text_layer_table):
+                    extractor: Callable[[bytes], list[Page]]):
     """The table on every page of every PDF under ``path``, stacked by column name.
 
     Columns: source_file, page, row_number and the requested columns (text; null where a

@@ -35,7 +35,8 @@ STORE_RECORD_SCHEMA = (
     "country_code string, continent string"
 )
 
-RETRY_STATUSES = {429, 500, 502, 503, 504}
+#: 599 stands for a request that got no answer.
+RETRY_STATUSES = {429, 500, 502, 503, 504, 599}
 
 
 class ServiceError(RuntimeError):

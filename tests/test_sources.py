@@ -6,6 +6,8 @@ import json
 import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from salesmart.plans import cleaning
 from salesmart.plans.schemas import RAW_SCHEMAS
@@ -104,13 +106,50 @@ def test_fitted_widths_for_database_tables(spark):
     assert fitted_text_widths(empty) == {"a": 1}
 
 
-def test_pdf_without_a_text_table_stops_the_job(spark, tmp_path):
-    from pyspark.errors import PySparkException
+def comma_pages(data: bytes) -> list[list[list[str]]]:
+    """Stands for a PDF package: pages parted by form feeds, cells by commas."""
+    return [[line.split(",") for line in page.splitlines()] for page in data.decode().split("\f") if page]
 
-    from salesmart.sources.pdf import read_pdf_tables, text_layer_table
 
-    # A made-up file that is not a PDF with a text layer.
-    (tmp_path / "scan.pdf").write_bytes(b"%PDF-1.4\n%%EOF\n")
-    assert text_layer_table(b"%PDF-1.4\n%%EOF\n") == []
-    with pytest.raises(PySparkException):
-        read_pdf_tables(spark, str(tmp_path), ["a"]).collect()
+def test_pdf_pages_stack_by_column_name(spark, tmp_path):
+    from salesmart.sources.pdf import read_pdf_tables
+
+    # Made-up files that only the extractor above can read.
+    (tmp_path / "a.pdf").write_text("a,b\n1,2\na,b\n3,\fb,a\n5,6\n")
+    rows = read_pdf_tables(spark, str(tmp_path), ["a", "b"], comma_pages).select("page", "a", "b").collect()
+    assert sorted(map(tuple, rows), key=str) == [(1, "1", "2"), (1, "3", None), (2, "6", "5")]
+    (tmp_path / "scan.pdf").write_text("\f")
+    with pytest.raises((PySparkException, Py4JJavaError), match="scan.pdf"):
+        read_pdf_tables(spark, str(tmp_path), ["a"], comma_pages).collect()
+
+
+def test_malformed_csv_stops_the_job(spark, tmp_path):
+    """The files are cut or reordered on purpose."""
+    schema = spark.createDataFrame([], "_c0 long, a string, b string").schema
+    (tmp_path / "good.csv").write_text(',a,b\n0, x ,""\n1,,"y\nz"\n')
+    rows = read_csv_table(spark, str(tmp_path / "good.csv"), schema).collect()
+    assert [tuple(r) for r in rows] == [(0, " x ", ""), (1, None, "y\nz")]
+    for name, text in {"long.csv": ",a,b\n0,x,y,z\n", "short.csv": ",a,b\n0,x\n"}.items():
+        (tmp_path / name).write_text(text)
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            read_csv_table(spark, str(tmp_path / name), schema).select("a").collect()
+    (tmp_path / "order.csv").write_text(",b,a\n0,x,y\n")
+    with pytest.raises(ValueError, match="columns"):
+        read_csv_table(spark, str(tmp_path / "order.csv"), schema)
+
+
+def test_cut_json_stops_the_job(spark, tmp_path):
+    """The files are cut off on purpose."""
+    schema = spark.createDataFrame([], "a string").schema
+    (tmp_path / "lines.json").write_text('{"a": "1"}\n{"a": "2')
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_json_records(spark, str(tmp_path / "lines.json"), schema).collect()
+    (tmp_path / "columns.json").write_text('{"day": {"0": "1", "1": "0')
+    with pytest.raises((PySparkException, Py4JJavaError), match="columns.json"):
+        read_column_json(spark, str(tmp_path / "columns.json"), ["day"]).collect()
+
+
+def test_requests_without_an_answer_are_retried(monkeypatch):
+    answers = iter([(599, ""), (200, "[1]")])
+    monkeypatch.setattr(rest, "_get", lambda *a, **k: next(answers))
+    assert rest.fetch_json("http://service.invalid/x", {}, backoff=0.0) == [1]
