@@ -142,10 +142,13 @@ def unparsed_values(raw: RawTables) -> DataFrame:
 
 def uuid_format_audit(raw: RawTables) -> DataFrame:
     """Canonical, fixable, invalid and null UUID values in the key columns the loads keep."""
+    # Copies are told by their cleaned values, as in the load.
+    dates = cleaning.date_rows_kept(_row_ids(raw.date_details))
+    kept_dates = dates.join(_survivor_ids(cleaning.date_values(dates, "null", carry=("_file", "_pos"))), ["_file", "_pos"], "left_semi")
     sources = {
         "legacy_users": (cleaning.user_rows_kept(raw.legacy_users), ["user_uuid"]),
         "orders_table": (raw.orders_table, ["user_uuid", "date_uuid"]),
-        "date_details": (cleaning.date_rows_kept(raw.date_details).dropDuplicates(), ["date_uuid"]),
+        "date_details": (kept_dates, ["date_uuid"]),
         "product_details": (cleaning.product_rows_kept(raw.product_details), ["uuid"]),
     }
     parts = []
@@ -206,7 +209,7 @@ def dropped_rows(raw: RawTables) -> DataFrame:
 
     def tagged(df: DataFrame, table: str, reason: str, columns: list[str]) -> DataFrame:
         return df.select(F.lit(table).alias("table_name"), F.lit(reason).alias("reason"),
-                         F.to_json(F.struct(*[F.col(c) for c in columns])).alias("raw_row"))
+                         F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}).alias("raw_row"))
 
     def outside(column: str, values) -> F.Column:
         return ~F.coalesce(F.col(column).isin(list(values)), F.lit(False))
@@ -239,7 +242,7 @@ def dropped_rows(raw: RawTables) -> DataFrame:
                                                                  F.lit("unknown_category"))
     parts.append(products.where(product_reason.isNotNull()).select(
         F.lit("product_details").alias("table_name"), product_reason.alias("reason"),
-        F.to_json(F.struct(*[F.col(c) for c in products.columns])).alias("raw_row")))
+        F.to_json(F.struct(*[F.col(c) for c in products.columns]), {"ignoreNullFields": "false"}).alias("raw_row")))
 
     dates = _row_ids(raw.date_details)
     date_cols = raw.date_details.columns

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.ranking import top_k, top_k_per_group
 from salesmart.plans import rules
+from salesmart.plans.customers import age_in_years
 from salesmart.plans.measures import (
     channel,
     line_totals,
@@ -107,11 +108,11 @@ def yearly_sales_by_country(star: Star) -> DataFrame:
     return joined.select("country_code", "year", "total_sales", "previous_sales", growth.alias("growth_pct"))
 
 
-def monthly_sales_forecast(star: Star, history_months: int = 24) -> DataFrame:
-    """Next month's sales per store type, from a straight-line trend over recent months.
+def monthly_sales_forecast(star: Star) -> DataFrame:
+    """Next month's sales per store type, from a straight-line trend over all months.
 
-    For each store type the monthly totals of the last ``history_months`` months of the
-    data (months without sales count as 0) are fitted by least squares with the built-in
+    For each store type its monthly totals since the first month of the data (months
+    without sales count as 0) are fitted by least squares with the built-in
     regression aggregates; the forecast is the line's value one month after the last
     month of the data, never below 0. ``seasonal_naive`` is the same month one year
     earlier, for comparison.
@@ -121,9 +122,9 @@ def monthly_sales_forecast(star: Star, history_months: int = 24) -> DataFrame:
     per_store = line_totals(dated, ["_m", "store_code"], star.products, "inner")
     by_type = (per_store.join(star.stores.select("store_code", "store_type"), "store_code", "inner")
                .groupBy("store_type", "_m").agg(F.sum("sales").alias("_sales")))
-    last = by_type.agg(F.max("_m")).scalar()
+    first, last = by_type.agg(F.min("_m")).scalar(), by_type.agg(F.max("_m")).scalar()
     types = by_type.select("store_type").distinct()
-    span = F.sequence(last - F.lit(history_months - 1), last)
+    span = F.sequence(first, last)
     grid = types.select("store_type", F.explode(span).alias("_m"))
     known = by_type.select(F.col("store_type").alias("_type"), F.col("_m").alias("_month"), "_sales")
     history = (grid.join(known, F.col("store_type").eqNullSafe(F.col("_type")) & (F.col("_m") == F.col("_month")),
@@ -450,7 +451,7 @@ def product_listing_age_sales(star: Star) -> DataFrame:
     listed = star.products.where(F.col("date_added").isNotNull()).select("product_code", "date_added",
                                                                          "product_price")
     joined = per_day.join(listed, "product_code")
-    years = F.floor(F.months_between(F.col("_day"), F.col("date_added")) / F.lit(12))
+    years = age_in_years(F.col("date_added"), F.col("_day"))
     band = None
     for i, (label, _lower) in enumerate(LISTING_AGE_BANDS):
         upper = LISTING_AGE_BANDS[i + 1][1] if i + 1 < len(LISTING_AGE_BANDS) else None

@@ -83,7 +83,7 @@ def test_forecast_has_one_row_per_store_type(spark):
     rows = sales.monthly_sales_forecast(s).collect()
     types = {r.store_type for r in s.stores.select("store_type").distinct().collect()}
     assert {r.store_type for r in rows} <= types and len(rows) == len({r.store_type for r in rows})
-    assert all(r.forecast_sales >= 0 and 1 <= r.month <= 12 and r.history_months == 24 for r in rows)
+    assert all(r.forecast_sales >= 0 and 1 <= r.month <= 12 and r.history_months > 24 for r in rows)
 
 
 def test_top_k_reports_are_ordered(spark):
@@ -121,20 +121,20 @@ def test_forecast_matches_least_squares_by_hand(spark):
     import numpy as np
 
     s = star(spark, "sf0.001")
-    got = {r.store_type: r for r in sales.monthly_sales_forecast(s, history_months=12).collect()}
+    got = {r.store_type: r for r in sales.monthly_sales_forecast(s).collect()}
     lines = (s.orders.join(s.products.select("product_code", "product_price"), "product_code")
              .join(s.dates.select("date_uuid", "year", "month"), "date_uuid")
              .join(s.stores.select("store_code", "store_type"), "store_code")
              .select("store_type", (F.col("year") * 12 + F.col("month") - 1).alias("m"),
                      (F.col("product_quantity") * F.col("product_price")).alias("v")).collect())
-    last = max(r.m for r in lines)
+    first, last = min(r.m for r in lines), max(r.m for r in lines)
     history = {}
     for r in lines:
         if r.v is not None:
             history.setdefault(r.store_type, {}).setdefault(r.m, 0.0)
             history[r.store_type][r.m] += float(r.v)
     for store_type, months in history.items():
-        xs = np.arange(last - 11, last + 1)
+        xs = np.arange(first, last + 1)
         ys = np.array([months.get(int(x), 0.0) for x in xs])
         slope, intercept = np.polyfit(xs, ys, 1)
         expected = max(intercept + slope * (last + 1), 0.0)
