@@ -47,8 +47,10 @@ def merkle_tree(records: DataFrame, archive: str = "archive", offset: str = "off
 def compare_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     """The records at which two trees differ: archive, offset, first_hash, second_hash and damage.
 
-    Damage is ``changed``, ``missing`` (from the second replica) or ``added`` (to it).
+    Damage is ``changed``, ``missing`` (from the second replica) or ``added`` (to it). Each
+    level's unequal nodes are saved before the next is read, and equal roots end the audit.
     """
+    spark = first.sparkSession
     both = first.withColumn("replica", F.lit(1)).union(second.withColumn("replica", F.lit(2)))
     differing = None
     for level in range(len(RANGE_BITS) - 1, -1, -1):
@@ -62,5 +64,10 @@ def compare_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
         differing = nodes.groupBy("archive", "place").agg(
             hash_in(1).alias("first_hash"), hash_in(2).alias("second_hash")).where(
             ~F.col("first_hash").eqNullSafe(F.col("second_hash")))
+        path = scratch_path(spark, "unequal")
+        differing.write.parquet(path)
+        differing = spark.read.parquet(path)
+        if differing.isEmpty():
+            break
     damage = F.when(F.col("second_hash").isNull(), "missing").when(F.col("first_hash").isNull(), "added").otherwise("changed")
     return differing.select("archive", F.col("place").alias("offset"), "first_hash", "second_hash", damage.alias("damage"))
