@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans.cleaning import clean_orders, clean_users
 from salesmart.plans.schemas import USER_COLUMNS
+from salesmart.session import path_exists
 from salesmart.sources.warehouse import Warehouse
 
 BLOCK = "index_block"
@@ -27,13 +27,9 @@ def append_order_batch(spark: SparkSession, batch: DataFrame, fact_path: str, bl
     bounds = cleaned.agg(F.min(BLOCK).alias("lo"), F.max(BLOCK).alias("hi")).first()
     if bounds.lo is None:
         return
-    try:
-        published = spark.read.parquet(fact_path)
-    except AnalysisException:
-        published = None
     fresh = cleaned
-    if published is not None:
-        seen = (published.where(F.col(BLOCK).between(bounds.lo, bounds.hi))
+    if path_exists(spark, fact_path):
+        seen = (spark.read.parquet(fact_path).where(F.col(BLOCK).between(bounds.lo, bounds.hi))
                 .select("index").distinct())
         fresh = cleaned.join(seen, "index", "left_anti")
     fresh.write.mode("append").partitionBy(BLOCK).parquet(fact_path)

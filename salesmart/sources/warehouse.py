@@ -13,10 +13,12 @@ import time
 import uuid
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from salesmart.session import path_exists
+
 COMMIT_SCHEMA = StructType([
     StructField("version", StringType()),
     StructField("table_name", StringType()),
@@ -31,11 +33,12 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self):
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits").collect()
-        except AnalysisException:
-            return []
+    def _commits(self) -> DataFrame:
+        """Every commit record; none before the first publish."""
+        path = f"{self.root}/_commits"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).json(path)
 
     def new_version(self) -> str:
         """A fresh version name; names sort in creation order."""
@@ -61,17 +64,13 @@ class Warehouse:
         return paths
 
     def unpublished(self, names) -> dict[str, list[str]]:
-        """``unpublished_versions`` for several tables, reading the commit records once."""
-        commits = self._commits()
-        return {name: self.unpublished_versions(name, commits) for name in names}
+        """``unpublished_versions`` for several tables."""
+        return {name: self.unpublished_versions(name) for name in names}
 
     def current_paths(self) -> dict[str, str]:
         """Published path of every table, from the newest commit naming it."""
-        latest: dict[str, tuple[str, str]] = {}
-        for row in self._commits():
-            if row.table_name not in latest or row.version > latest[row.table_name][0]:
-                latest[row.table_name] = (row.version, row.path)
-        return {name: path for name, (_v, path) in latest.items()}
+        newest = self._commits().groupBy("table_name").agg(F.max_by("path", "version").alias("path"))
+        return {row.table_name: row.path for row in newest.collect()}
 
     def table(self, name: str) -> DataFrame:
         """The published table."""
@@ -80,16 +79,15 @@ class Warehouse:
             raise KeyError(f"table {name!r} has not been published under {self.root}")
         return self.spark.read.parquet(path)
 
-    def unpublished_versions(self, name: str, commits=None) -> list[str]:
+    def unpublished_versions(self, name: str) -> list[str]:
         """Version folders of a table that no commit names: output of runs that stopped part-way."""
-        commits = self._commits() if commits is None else commits
-        committed = {row.path.rstrip("/") for row in commits if row.table_name == name}
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         fs = folder.getFileSystem(conf)
         if not fs.exists(folder):
             return []
+        committed = [row.path for row in self._commits().where(F.col("table_name") == name).select("path").collect()]
         found = [str(status.getPath()) for status in fs.listStatus(folder) if status.isDirectory()]
         qualified = {str(fs.makeQualified(jvm.org.apache.hadoop.fs.Path(p))) for p in committed}
         return sorted(p for p in found if p not in qualified)
