@@ -66,3 +66,29 @@ def with_prior_max(df: DataFrame, order: str, value: str, out: str, ranges: int
     )
     joined = within.join(F.broadcast(before), "_range", "left")
     return joined.withColumn(out, F.greatest("_within", "_before")).drop("_range", "_within", "_before")
+
+
+def rows_below(df: DataFrame, groups: Sequence[str], value: str, weight: str | None = None,
+               ranges: int | None = None) -> DataFrame:
+    """Per distinct value of each group: ``rows`` holding it and ``below``, the group's rows with a smaller value.
+
+    ``weight`` names a column with the number of rows that a row stands for. Null groups
+    form a group of their own; rows with a null value are left out. Values are counted
+    before they are ordered, so neither a hot value nor a hot group fills one task.
+    """
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(n.cast("long").alias("rows"))
+    ranged = _ranges(counts, [*groups, value], ranges)
+    earlier = (Window.unboundedPreceding, -1)
+    within = ranged.withColumn(
+        "_within", F.sum("rows").over(Window.partitionBy("_range", *groups).orderBy(value).rowsBetween(*earlier)))
+    # One row per range and group in it: groups lie in order, so these are few.
+    totals = ranged.groupBy("_range", *groups).agg(F.sum("rows").alias("_total"))
+    before = totals.select(
+        F.col("_range").alias("_r"), *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],
+        F.sum("_total").over(Window.partitionBy(*groups).orderBy("_range").rowsBetween(*earlier)).alias("_before"))
+    same = F.col("_range") == F.col("_r")
+    for i, group in enumerate(groups):
+        same = same & F.col(group).eqNullSafe(F.col(f"_g{i}"))
+    below = F.coalesce("_within", F.lit(0)) + F.coalesce("_before", F.lit(0))
+    return within.join(before, same, "left").select(*groups, value, "rows", below.cast("long").alias("below"))

@@ -26,7 +26,7 @@ from salesmart.functions import (
     weight_to_kg,
 )
 from salesmart.functions.text import strip_leading_zeros as without_leading_zeros
-from salesmart.operators.rows import dedup_rows, drop_empty_rows, filter_allowlist, filter_denylist
+from salesmart.operators.rows import dedup_rows, filter_allowlist, filter_denylist
 from salesmart.plans import rules
 from salesmart.plans.schemas import (
     CARD_COLUMNS,
@@ -97,7 +97,7 @@ def store_rows_kept(raw: DataFrame) -> DataFrame:
     return filter_denylist(raw, "lat", pattern=rules.JUNK_TOKEN_PATTERN)
 
 
-def clean_stores(raw: DataFrame, errors: str = "raise") -> DataFrame:
+def clean_stores(raw: DataFrame, errors: str = "raise", keep_index: bool = False) -> DataFrame:
     """Store records: junk dropped, coordinates and staff counts parsed, continents fixed."""
     kept = store_rows_kept(raw)
     out = kept.withColumns({
@@ -109,27 +109,24 @@ def clean_stores(raw: DataFrame, errors: str = "raise") -> DataFrame:
         "opening_date": parse_mixed_dates(F.col("opening_date"), rules.DATE_FORMATS, errors),
         "continent": recode(F.col("continent"), rules.CONTINENT_FIXES),
     })
-    return out.select(*STORE_COLUMNS)
+    return out.select(*(["index"] if keep_index else []), *STORE_COLUMNS)
 
 
 PRODUCT_VALUE_COLUMNS = ["product_name", "product_price", "weight", "category", "EAN", "date_added",
                          "uuid", "removed", "product_code"]
 
 
-def product_rows_not_empty(raw: DataFrame) -> DataFrame:
-    return drop_empty_rows(raw.drop("_c0"), PRODUCT_VALUE_COLUMNS)
-
-
 def product_rows_kept(raw: DataFrame) -> DataFrame:
     """Product rows that are not empty and belong to a known category.
 
     A row empty in every column has no category, so the category rule alone drops it;
     leaving out the separate all-null test lets a report read only the columns it uses.
     """
-    return filter_allowlist(raw.drop("_c0"), "category", rules.PRODUCT_CATEGORIES)
+    return filter_allowlist(raw, "category", rules.PRODUCT_CATEGORIES)
 
 
-def clean_products(raw: DataFrame, errors: str = "raise", strip_leading_zeros: bool = False) -> DataFrame:
+def clean_products(raw: DataFrame, errors: str = "raise", strip_leading_zeros: bool = False,
+                   keep_index: bool = False) -> DataFrame:
     """Product CSV rows: empty and junk rows dropped, weights in kg, prices in decimal, bands added.
 
     The EAN stays text as given; ``strip_leading_zeros`` drops its leading zeros, as a
@@ -146,7 +143,7 @@ def clean_products(raw: DataFrame, errors: str = "raise", strip_leading_zeros: b
         "date_added": parse_mixed_dates(F.col("date_added"), rules.DATE_FORMATS, errors),
         "still_available": text_to_bool(F.col("removed"), rules.AVAILABLE_TOKEN),
     }).withColumn("weight_class", weight_class(F.col("weight"), rules.WEIGHT_CLASSES))
-    return out.select(*PRODUCT_COLUMNS)
+    return out.select(*(["_c0"] if keep_index else []), *PRODUCT_COLUMNS)
 
 
 def clean_orders(raw: DataFrame, keep_index: bool = False, strip_leading_zeros: bool = False) -> DataFrame:

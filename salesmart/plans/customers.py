@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.graph import linked_components
+from salesmart.operators.ordered import rows_below
+from salesmart.operators.ranking import top_k_per_group
 from salesmart.plans import rules
-from salesmart.plans.measures import line_totals, price_list, sales_or_zero, share, with_dates
+from salesmart.plans.measures import agreed_values, line_totals, price_list, sales_or_zero, share, with_dates
 from salesmart.plans.star import Star
+from salesmart.session import checkpoint_root
 
 
 def _user_country(users: DataFrame) -> DataFrame:
     """One row per user key: its country code when all its rows agree, else null."""
-    return users.where(F.col("user_uuid").isNotNull()).groupBy("user_uuid").agg(
-        F.when((F.count("country_code") == F.count(F.lit(1))) & (F.min("country_code") == F.max("country_code")),
-               F.min("country_code")).alias("country_code"))
+    return agreed_values(users, "user_uuid", ["country_code"])
 
 
 def user_lifetime_value(star: Star) -> DataFrame:
@@ -200,3 +201,59 @@ def buyers_by_month(star: Star) -> DataFrame:
     per_user = dated.groupBy("year", "month", "user_uuid").agg(F.count(F.lit(1)).alias("_rows"))
     return per_user.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("buyers"), F.sum("_rows").cast("long").alias("orders"))
+
+
+def _fifth(buyers: DataFrame, column: str) -> F.Column:
+    """1 to 5: in which fifth a buyer's value lies, by the share of buyers with a smaller one.
+
+    Only the four smallest values of the upper fifths are needed, so buyers aren't joined
+    to their ranks.
+    """
+    ranked = rows_below(buyers, [], column)
+    total = buyers.agg(F.count(F.lit(1))).scalar()
+    starts = ranked.agg(*[F.min(F.when(F.col("below") * 5 >= total * k, F.col(column))).alias(f"s{k}")
+                          for k in range(1, 5)]).select(F.struct("*")).scalar()
+    score = F.lit(1)
+    for k in range(1, 5):
+        score = score + F.when(F.col(column) >= starts[f"s{k}"], 1).otherwise(0)
+    return score.cast("int")
+
+
+def customer_rfm_segments(star: Star) -> DataFrame:
+    """Every buyer scored 1 to 5 by how recently, how often and for how much they bought.
+
+    Buyers without a known sale moment are left out; equal values share a score.
+    """
+    values = user_lifetime_value(star).where(F.col("last_sale").isNotNull()).select(
+        "user_uuid", "last_sale", "orders", "total_sales")
+    checkpoint_root(values.sparkSession)
+    buyers = values.checkpoint()
+    return buyers.select("*", _fifth(buyers, "last_sale").alias("recency_score"),
+                         _fifth(buyers, "orders").alias("frequency_score"),
+                         _fifth(buyers, "total_sales").alias("monetary_score"))
+
+
+def products_bought_together(star: Star, k: int = 5) -> DataFrame:
+    """For every product, the ``k`` other products that most of its buyers also bought.
+
+    Repeat purchases are removed first, so a user forms at most one pair per two products
+    of the catalogue, however many orders they placed.
+    """
+    bought = star.orders.where(F.col("user_uuid").isNotNull() & F.col("product_code").isNotNull()).select(
+        "user_uuid", "product_code").distinct()
+    others = bought.withColumnRenamed("product_code", "other_product_code")
+    pairs = (bought.join(others, "user_uuid").where(F.col("product_code") < F.col("other_product_code"))
+             .groupBy("product_code", "other_product_code").agg(F.count(F.lit(1)).alias("shared_buyers")))
+    swapped = pairs.select(F.col("other_product_code").alias("product_code"),
+                           F.col("product_code").alias("other_product_code"), "shared_buyers")
+    best = top_k_per_group(pairs.unionByName(swapped), ["product_code"],
+                           [F.desc("shared_buyers"), F.asc("other_product_code")], k, "pair_rank",
+                           split_by=["other_product_code"])
+    buyers = bought.groupBy("product_code").agg(F.count(F.lit(1)).alias("_buyers"))
+    other_buyers = buyers.select(F.col("product_code").alias("other_product_code"),
+                                 F.col("_buyers").alias("_other_buyers"))
+    everyone = bought.agg(F.count_distinct("user_uuid")).scalar()
+    buyer_share = F.col("shared_buyers") / F.col("_buyers")
+    return best.join(buyers, "product_code").join(other_buyers, "other_product_code").select(
+        "product_code", "pair_rank", "other_product_code", "shared_buyers", buyer_share.alias("buyer_share"),
+        (buyer_share / (F.col("_other_buyers") / everyone)).alias("lift"))

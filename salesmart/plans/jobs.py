@@ -9,13 +9,17 @@ scans; load jobs also publish their tables to the warehouse (``Warehouse`` under
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.plans import cleaning, customers, quality, reports, sales
+from salesmart.plans import cleaning, customers, pseudonyms, quality, repair, reports, sales, wide
 from salesmart.plans.publish import build_star_schema as publish_star
 from salesmart.plans.publish import publish_table
-from salesmart.plans.star import RawTables, Star
+from salesmart.plans.star import RawTables, Star, sql_over_tables
 from salesmart.session import scratch_path, warehouse_root
+from salesmart.functions import canonical_uuid
 from salesmart.plans.schemas import RAW_SCHEMAS
 from salesmart.sources.files import read_csv_table, read_json_records
 from salesmart.sources.rest import read_store_records
@@ -397,3 +401,72 @@ def late_order_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_orders_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return quality.late_orders_by_store(raw, Star.from_raw(raw))
+
+
+# ---------------------------------------------------------------- further published forms of the star
+
+#: Which cards each country's buyers use.
+CARDS_BY_COUNTRY = """
+SELECT u.country_code, c.card_provider, COUNT(*) AS orders, SUM(o.product_quantity) AS units
+FROM orders_table o
+JOIN dim_users u ON o.user_uuid = u.user_uuid
+JOIN dim_card_details c ON o.card_number = c.card_number
+GROUP BY u.country_code, c.card_provider
+"""
+
+
+def sql_report(spark: SparkSession, source_dir: str, sql: str = CARDS_BY_COUNTRY) -> DataFrame:
+    """Run an analyst's SQL over the six tables under their published names."""
+    return sql_over_tables(spark, _star(spark, source_dir).as_published(), sql)
+
+
+def build_sales_wide_table(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish ``sales_wide``: every order row with its buyer, card, store, product and date details."""
+    df = wide.sales_wide_table(_star(spark, source_dir))
+    return publish_table(warehouse or default_warehouse(spark), "sales_wide", df)
+
+
+def publish_repaired_star(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish a star without key violations, apart from the original, with the rows set aside."""
+    target = warehouse or Warehouse(spark, f"{warehouse_root(spark)}/repaired")
+    return repair.publish_repaired_star(_raw(spark, source_dir), target)
+
+
+def publish_pseudonymised_star(spark: SparkSession, source_dir: str, secret: str | None = None,
+                               warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the star without personal data, apart from the original; returns its fact.
+
+    Without a secret, a random one is used for this run alone.
+    """
+    target = warehouse or Warehouse(spark, f"{warehouse_root(spark)}/pseudonymised")
+    target.publish(pseudonyms.pseudonymised_star(spark, _star(spark, source_dir), secret or secrets.token_hex(32)))
+    return target.table("orders_table")
+
+
+def conform_uuid_columns(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """UUID values changed or rejected; if none is rejected, the tables are published with canonical keys."""
+    raw = _raw(spark, source_dir)
+    path = scratch_path(spark, "uuid-corrections")
+    quality.uuid_corrections(raw).write.parquet(path)
+    found = spark.read.parquet(path)
+    if found.where(F.col("canonical_value").isNull()).isEmpty():
+        star = Star.from_raw(raw)
+        (warehouse or default_warehouse(spark)).publish({
+            "dim_users": star.users.withColumn("user_uuid", canonical_uuid(F.col("user_uuid"))),
+            "orders_table": star.orders.withColumns({c: canonical_uuid(F.col(c)) for c in ("user_uuid", "date_uuid")}),
+            "dim_date_times": star.dates.withColumn("date_uuid", canonical_uuid(F.col("date_uuid"))).distinct(),
+            "dim_products": star.products.withColumn("uuid", canonical_uuid(F.col("uuid"))),
+        })
+    return found
+
+
+def store_sales_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.store_sales_concentration(_star(spark, source_dir))
+
+
+def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_rfm_segments(_star(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.products_bought_together(_star(spark, source_dir))

@@ -86,3 +86,10 @@ def share(part: Column, whole: Column, scale: float = 1.0) -> Column:
     whole_d = whole.cast("double")
     value = part.cast("double") * F.lit(scale) / whole_d if scale != 1.0 else part.cast("double") / whole_d
     return F.when(whole_d != 0, value)
+
+
+def agreed_values(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per non-null key: each column's value when all rows of the key agree on it, else null."""
+    rows = F.count(F.lit(1))
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*[
+        F.when((F.count(c) == rows) & (F.min(c) == F.max(c)), F.min(c)).alias(c) for c in columns])

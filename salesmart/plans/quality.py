@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import (
+    canonical_uuid,
     parse_decimal_strict,
     parse_integer_strict,
     parse_mixed_dates,
@@ -168,6 +169,28 @@ def uuid_format_audit(raw: RawTables) -> DataFrame:
     return union_by_name(parts)
 
 
+def uuid_corrections(raw: RawTables) -> DataFrame:
+    """UUID values of the rows the loads keep that aren't in canonical form, with that form (null if there is none)."""
+    sources = {
+        "legacy_users": (cleaning.user_rows_kept(raw.legacy_users), ["user_uuid"]),
+        "orders_table": (raw.orders_table, ["user_uuid", "date_uuid"]),
+        "date_details": (cleaning.date_rows_kept(raw.date_details), ["date_uuid"]),
+        "product_details": (cleaning.product_rows_kept(raw.product_details), ["uuid"]),
+    }
+    parts = []
+    for table, (df, columns) in sources.items():
+        values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns])
+        # Nearly all values are canonical, so those go before anything is shuffled.
+        found = df.select(F.explode(values).alias("_v")).select("_v.*").withColumn(
+            "canonical_value", canonical_uuid(F.col("raw_value"), "null"))
+        changed = found.where(F.col("raw_value").isNotNull()
+                              & ~F.col("raw_value").eqNullSafe(F.col("canonical_value")))
+        parts.append(changed.groupBy("column_name", "raw_value", "canonical_value")
+                     .agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(table).alias("table_name"), "column_name", "raw_value", "canonical_value", "rows"))
+    return union_by_name(parts)
+
+
 def sale_gaps(star: Star) -> DataFrame:
     """Every sale moment with the next moment of the whole business and the gap in seconds."""
     moments = date_parts(star.dates).where(F.col("moment").isNotNull()).select("date_uuid", "moment")
@@ -260,22 +283,6 @@ def quarantine_counts(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("dropped_rows"))
 
 
-__all__ = [
-    "dimension_coverage",
-    "dropped_rows",
-    "exact_duplicate_rows",
-    "foreign_key_violations",
-    "late_order_audit",
-    "number_of_stores",
-    "primary_key_violations",
-    "quarantine_counts",
-    "sale_gaps",
-    "unparsed_values",
-    "uuid_format_audit",
-    "varchar_width_profile",
-]
-
-
 def late_orders_by_store(raw: RawTables, star: Star) -> DataFrame:
     """Late-arriving orders per store code, with their mean and largest lateness in seconds."""
     late = late_order_audit(raw, star).select("index", "lateness_seconds")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.ordered import rows_below
 from salesmart.operators.ranking import top_k, top_k_per_group
 from salesmart.plans import rules
 from salesmart.plans.customers import age_in_years
@@ -375,20 +376,23 @@ def approx_distinct_buyers_by_month(star: Star, relative_error: float = 0.01) ->
         F.approx_count_distinct("user_uuid", relative_error).cast("double").alias("buyers_estimate"))
 
 
-def approx_sale_value_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
-    """Median, 90th and 99th percentile line values per store type, from mergeable quantile sketches."""
-    prices = star.products.select("product_code", "product_price")
-    stores = star.stores.select("store_code", "store_type")
-    lines = (star.orders.select("product_code", "store_code", "product_quantity")
-             .join(prices, "product_code").join(stores, "store_code")
-             .select("store_type", (F.col("product_quantity") * F.col("product_price")).alias("_value"))
-             .where(F.col("_value").isNotNull()))
-    q = F.percentile_approx("_value", [0.5, 0.9, 0.99], accuracy)
-    return lines.groupBy("store_type").agg(q.alias("_q")).select(
-        "store_type",
-        F.col("_q")[0].cast("decimal(18,2)").alias("p50"),
-        F.col("_q")[1].cast("decimal(18,2)").alias("p90"),
-        F.col("_q")[2].cast("decimal(18,2)").alias("p99"))
+def approx_sale_value_quantiles(star: Star) -> DataFrame:
+    """Median, 90th and 99th percentile line values per store type.
+
+    Equal lines are counted before any join, so a store or product with very many rows
+    joins as few. The values found are exact: the smallest that enough lines don't exceed.
+    """
+    lines = star.orders.groupBy("store_code", "product_code", "product_quantity").agg(F.count(F.lit(1)).alias("_n"))
+    values = (lines.join(star.products.select("product_code", "product_price"), "product_code")
+              .join(star.stores.select("store_code", "store_type"), "store_code")
+              .select("store_type", (F.col("product_quantity") * F.col("product_price")).alias("_value"), "_n"))
+    ranked = rows_below(values, ["store_type"], "_value", weight="_n")
+    totals = ranked.groupBy(F.col("store_type").alias("_type")).agg(F.sum("rows").alias("_total"))
+    placed = ranked.join(totals, F.col("store_type").eqNullSafe(F.col("_type")))
+    reached = (F.col("below") + F.col("rows")) * 100
+    return placed.groupBy("store_type").agg(*[
+        F.min(F.when(reached >= F.col("_total") * percent, F.col("_value"))).cast("decimal(18,2)").alias(f"p{percent}")
+        for percent in (50, 90, 99)])
 
 
 def approx_top_products(star: Star, min_share: float = 0.01) -> DataFrame:
@@ -473,3 +477,22 @@ def category_sales_by_channel(star: Star) -> DataFrame:
         F.sum("_rows").cast("long").alias("orders"),
         F.sum("_units").cast("long").alias("units"),
         F.sum(F.col("_units") * F.col("product_price")).cast(rules.SALES_TYPE).alias("total_sales"))
+
+
+def store_sales_concentration(star: Star) -> DataFrame:
+    """Share of each country's sales taken by its top tenth of stores (rounded up)."""
+    stores = star.stores.where(F.col("store_code").isNotNull()).select("country_code", "store_code").distinct()
+    sold = line_totals(star.orders.where(F.col("store_code").isNotNull()), ["store_code"], star.products, "left")
+    per_store = stores.join(sold.select("store_code", "sales"), "store_code", "left").select(
+        "country_code", sales_or_zero().alias("_sales"))
+    ranked = rows_below(per_store, ["country_code"], "_sales")
+    totals = ranked.groupBy(F.col("country_code").alias("_country")).agg(
+        F.sum("rows").alias("stores"), F.sum(F.col("_sales") * F.col("rows")).cast(rules.SALES_TYPE).alias("total_sales"))
+    top_stores = F.ceil(F.col("stores") / 10)
+    above = F.col("stores") - F.col("below") - F.col("rows")
+    taken = F.greatest(F.lit(0), F.least(F.col("rows"), top_stores - above))
+    placed = ranked.join(totals, F.col("country_code").eqNullSafe(F.col("_country")))
+    out = placed.groupBy("country_code", "stores", "total_sales").agg(
+        F.sum(F.col("_sales") * taken).cast(rules.SALES_TYPE).alias("top_sales"))
+    return out.select("country_code", "stores", top_stores.cast("long").alias("top_stores"), "total_sales", "top_sales",
+                      share(F.col("top_sales"), F.col("total_sales")).alias("top_share"))
