@@ -44,7 +44,7 @@ def with_next_row(df: DataFrame, order: Sequence[str], carry: Sequence[str], pre
     firsts = ranged.groupBy("_range").agg(F.min(F.struct(*order, *extra)).alias("_first"))
     # One row per non-empty range: bounded by the number of ranges, so one task is fine.
     following = firsts.select("_range", F.lead("_first").over(Window.orderBy("_range")).alias("_following"))
-    out = within.join(F.broadcast(following), "_range", "left")
+    out = within.join(following, "_range", "left")
     for c in carry:
         out = out.withColumn(
             f"{prefix}{c}",
@@ -64,7 +64,7 @@ def with_prior_max(df: DataFrame, order: str, value: str, out: str, ranges: int
         F.max("_range_max").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_before"),
     )
-    joined = within.join(F.broadcast(before), "_range", "left")
+    joined = within.join(before, "_range", "left")
     return joined.withColumn(out, F.greatest("_within", "_before")).drop("_range", "_within", "_before")
 
 

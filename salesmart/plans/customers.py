@@ -9,7 +9,7 @@ from salesmart.operators.graph import linked_components
 from salesmart.operators.ordered import rows_below
 from salesmart.operators.ranking import top_k_per_group
 from salesmart.plans import rules
-from salesmart.plans.measures import agreed_values, line_totals, price_list, sales_or_zero, share, with_dates
+from salesmart.plans.measures import agreed_values, line_totals, sales_or_zero, share, with_dates, with_prices
 from salesmart.plans.star import Star
 from salesmart.session import checkpoint_root
 
@@ -25,7 +25,7 @@ def user_lifetime_value(star: Star) -> DataFrame:
     per_product = fact.groupBy("user_uuid", "product_code").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("product_quantity").alias("_units"),
         F.min("moment").alias("_first"), F.max("moment").alias("_last"))
-    joined = per_product.join(price_list(star.products), "product_code", "left")
+    joined = with_prices(per_product, star.products, spread=["user_uuid"])
     per_user = joined.groupBy("user_uuid").agg(
         F.sum("_rows").cast("long").alias("orders"),
         sales_or_zero(F.sum(F.col("_units") * F.col("_price"))).alias("total_sales"),
@@ -92,7 +92,7 @@ def user_join_cohorts(star: Star) -> DataFrame:
     """Per join-year cohort: users, buyers, their orders and what they spent."""
     cohorts = _first_non_null(star.users, "join_date").where(F.col("join_date").isNotNull()).select(
         "user_uuid", F.year("join_date").cast("int").alias("join_year"))
-    per_user = line_totals(star.orders.where(F.col("user_uuid").isNotNull()), ["user_uuid"], star.products, "left")
+    per_user = line_totals(star.orders.where(F.col("user_uuid").isNotNull()), ["user_uuid"], star.products, "left", spread=["user_uuid"])
     joined = cohorts.join(per_user.select("user_uuid", "fact_rows", "sales"), "user_uuid", "left")
     return joined.groupBy("join_year").agg(
         F.count(F.lit(1)).alias("users"),

@@ -5,8 +5,10 @@ product table joined on ``product_code``. Reports aggregate the fact to one row
 (report keys, product) *before* the price join. That pre-aggregation runs on each map
 task, so a product or store holding a large share of all rows reaches the join as a few
 partial rows instead of one hot partition, and the join itself is against a table with one
-row per product. The result equals joining first: a product listed twice contributes both
-prices and doubles the joined row counts, exactly as the plain join would.
+row per product. Keys with very many values, such as users, leave a hot product with many
+rows; those reports spread each product over several copies of its price. The result equals
+joining first: a product listed twice contributes both prices and doubles the joined row
+counts, exactly as the plain join would.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 from salesmart.functions import calendar_date, sale_moment
 from salesmart.plans import rules
 
+#: Copies of the price list that a spread join deals its rows over.
+PRICE_COPIES = 16
+
 
 def price_list(products: DataFrame) -> DataFrame:
     """One row per product code: the sum of its listed prices and its number of listings."""
@@ -27,17 +32,33 @@ def price_list(products: DataFrame) -> DataFrame:
             .agg(F.sum("product_price").alias("_price"), F.count(F.lit(1)).alias("_listings")))
 
 
-def line_totals(fact: DataFrame, keys: Sequence[str], products: DataFrame, how: str = "left") -> DataFrame:
+def with_prices(rows: DataFrame, products: DataFrame, how: str = "left", spread: Sequence[str] = ()) -> DataFrame:
+    """Rows joined to the price list on ``product_code``.
+
+    Columns named in ``spread`` deal the rows of each product over ``PRICE_COPIES`` join
+    keys, so that one product with very many rows is shared among tasks.
+    """
+    prices = price_list(products)
+    if not spread:
+        return rows.join(prices, "product_code", how)
+    copies = prices.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(PRICE_COPIES - 1)).cast("array<bigint>")))
+    dealt = rows.withColumn("_copy", F.pmod(F.xxhash64(*spread), F.lit(PRICE_COPIES).cast("long")))
+    return dealt.join(copies, ["product_code", "_copy"], how).drop("_copy")
+
+
+def line_totals(fact: DataFrame, keys: Sequence[str], products: DataFrame, how: str = "left",
+                spread: Sequence[str] = ()) -> DataFrame:
     """Per group of ``keys``: fact and product-matched row counts, units and sales.
 
     ``how='inner'`` keeps only rows with a matching product (groups without any vanish);
     ``how='left'`` keeps every fact row. Columns: keys, fact_rows, fact_units,
     matched_rows, matched_units, sales (decimal, null when no matched row has a
-    quantity) and products (distinct matched product codes).
+    quantity) and products (distinct matched product codes). ``spread`` names keys with
+    very many values, as in ``with_prices``.
     """
     per_product = fact.groupBy(*keys, "product_code").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("product_quantity").alias("_units"))
-    joined = per_product.join(price_list(products), "product_code", how)
+    joined = with_prices(per_product, products, how, spread)
     matched = F.col("_listings").isNotNull()
     return joined.groupBy(*keys).agg(
         F.sum("_rows").alias("fact_rows"),

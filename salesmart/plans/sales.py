@@ -335,7 +335,7 @@ def inactive_stores(star: Star, idle_seconds: int = 365 * 86400) -> DataFrame:
 
 def sales_by_card_provider(star: Star) -> DataFrame:
     """Orders, Luhn-valid orders and sales per card provider (a fact row pairs with every card row of its number)."""
-    per_card = line_totals(star.orders, ["card_number"], star.products, "left")
+    per_card = line_totals(star.orders, ["card_number"], star.products, "left", spread=["card_number"])
     joined = per_card.join(star.cards.select("card_number", "card_provider", "valid_card_number"), "card_number")
     return joined.groupBy("card_provider").agg(
         F.sum("fact_rows").cast("long").alias("orders"),
