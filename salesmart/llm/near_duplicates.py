@@ -137,13 +137,28 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return with_sketches.mapInPandas(_estimated, f"a {kind}, b {kind}")
 
 
+def pairs_across(rows: DataFrame, key: str, condition: Column) -> DataFrame:
+    """Pairs (a, b) of documents with the same key in different components, where the condition holds for rows a and b.
+
+    A key's largest component is compared with the other ones only, never with itself, so
+    a large group of copies costs no more than one look at each of its rows per outsider.
+    """
+    parts = rows.groupBy(key, "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy(key).agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
+                                     F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    rows = rows.join(largest, key)
+    a, b = rows.where("component <> largest").alias("a"), rows.alias("b")
+    once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.component") < F.col("b.component"))
+    return a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a.component") != F.col("b.component")) & once & condition).select(
+        F.least("a.document", "b.document").alias("a"), F.greatest("a.document", "b.document").alias("b"))
+
+
 def open_pairs(members: DataFrame, placed: DataFrame) -> DataFrame:
     """Pairs that may be similar and are not yet in one component.
 
     ``members`` holds (document, bucket). ``placed`` has a row per document: component,
     size, centre, shared (shingles it has in common with the centre) and rest (a map of its others).
     """
-    a, b = placed.alias("a"), placed.alias("b")
     bits = lambda x, y: F.aggregate(F.zip_with(x, y, lambda i, j: F.bit_count(i.bitwiseAND(F.bitwise_not(j)))), F.lit(0), lambda m, n: m + n)
     # Every bit that only one map has stands for at least one shingle that the other set lacks.
     beside = F.least(*[F.col(f"{x}.size") - F.col(f"{x}.shared") - bits(F.col(f"{x}.rest"), F.col(f"{y}.rest")) for x, y in ("ab", "ba")])
@@ -152,14 +167,12 @@ def open_pairs(members: DataFrame, placed: DataFrame) -> DataFrame:
     # The cheap bound without the maps comes first.
     possible = _similar(F.least(common + F.least(sizes[0] - F.col("a.shared"), sizes[1] - F.col("b.shared")), *sizes), *sizes) & \
         _similar(common + beside, *sizes)
-    pair = [F.col("a.document").alias("a"), F.col("b.document").alias("b")]
-    same = a.join(b, (F.col("a.centre") == F.col("b.centre")) & (F.col("a.component") < F.col("b.component")) & possible).select(*pair)
+    same = pairs_across(placed, "centre", possible)
     met = members.join(placed.select("document", "component", "size", "centre"), "document")
     mixed = met.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                       F.min("centre").alias("first"), F.max("centre").alias("last")).where("low < high and first < last")
     met = met.join(mixed.select("bucket"), "bucket", "left_semi")
-    other = met.alias("a").join(met.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component"))
-                                & (F.col("a.centre") != F.col("b.centre")) & _similar(F.least(*sizes), *sizes)).select(*pair)
+    other = pairs_across(met, "bucket", (F.col("a.centre") != F.col("b.centre")) & _similar(F.least(*sizes), *sizes))
     return same.union(other).distinct()
 
 
