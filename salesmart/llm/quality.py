@@ -29,24 +29,34 @@ BOILERPLATE = (
     r"(?i)\b(all rights reserved|cookie policy|privacy policy|terms of (use|service)|enable javascript"
     r"|lorem ipsum|sign up for our newsletter|click here to|share on (facebook|twitter))\b"
 )
-NAVIGATION = r"(\s[|›»>]\s.*){2}|^\s*(home|menu|next|previous|back to top|read more|log ?in|sign ?in|search)\s*$"
+#: A line is boilerplate when such phrases hold at least one in this many of its words.
+BOILERPLATE_ONE_IN = 4
+MENU_ENTRY = r"(?i)^\s*(home|menu|next|previous|back to top|read more|log ?in|sign ?in|search)\s*$"
+#: Separators stand between menu entries; a line of two or more is a menu when they are at least one in this many words.
+SEPARATOR, SEPARATORS_ONE_IN = r"\s[|›»>](?=\s)", 5
+#: Spaced quotation marks, whose closing half looks like a separator.
+QUOTED = "«([^«»]*)»|‹([^‹›]*)›"
 
 
 def line_fails(line: Column) -> Column:
     """Whether one line is navigation, boilerplate, mostly symbols, shouted, or a short unpunctuated scrap.
 
-    A blank line never fails.
+    A blank line never fails. Separators and stock phrases count by their share of the words,
+    so prose may mention a privacy policy.
     """
     def judged(n_words: Column) -> Column:
         symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
         letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
         small = F.length(F.regexp_replace(line, r"\P{Ll}+", ""))
+        separators = F.regexp_count(F.regexp_replace(line, F.lit(QUOTED), F.lit("$1$2")), F.lit(SEPARATOR))
+        stock = word_count(F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " "))
         return (n_words > 0) & (
             ((n_words < UNPUNCTUATED_WORDS) & ~line.rlike(CLOSING))
             | (symbols * 2 > n_words)
             | ((n_words >= 3) & (letters >= 10) & (small * 2 < letters) & line.rlike(r"\p{Lu}"))
-            | F.lower(line).rlike(NAVIGATION)
-            | line.rlike(BOILERPLATE)
+            | line.rlike(MENU_ENTRY)
+            | (line.rlike(SEPARATOR) & (separators >= 2) & (separators * SEPARATORS_ONE_IN >= n_words))
+            | (line.rlike(BOILERPLATE) & (stock * BOILERPLATE_ONE_IN >= n_words))
         )
 
     return let(word_count(line), judged)

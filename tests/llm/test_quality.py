@@ -40,5 +40,15 @@ def test_lines_are_judged_before_documents(spark):
     assert rows[0]["lost_share"] == 0
 
 
+def test_prose_may_quote_and_mention_stock_phrases(spark):
+    spoken = "Elle lui dit « bonjour » en entrant, puis il répondit « au revoir » et ferma la porte derrière lui."
+    policy = f"{prose(7, 40)} The new privacy policy was read aloud, and nobody had to click here to agree. {prose(8, 40)}"
+    piped = f"{prose(9, 30)} Then a | b | c was typed. {prose(10, 30)}"
+    texts = [spoken, policy, piped, f"Shop » Garden » Tools » Spades and forks for heavy soil\n{policy}"]
+    rows = {r["doc_id"]: r["quality"] for r in judge_documents(frame(spark, texts)).collect()}
+    assert [rows[i]["cleaned"] for i in range(4)] == [spoken, policy, piped, policy]
+    assert all(q["kept"] for q in rows.values())
+
+
 def test_empty_table(spark):
     assert judge_documents(frame(spark, [])).count() == 0
