@@ -42,18 +42,20 @@ def line_fails(line: Column) -> Column:
     """Whether one line is navigation, boilerplate, mostly symbols, shouted, or a short unpunctuated scrap.
 
     A blank line never fails. Separators and stock phrases count by their share of the words,
-    so prose may mention a privacy policy.
+    so prose may mention a privacy policy. Capitals are held against all letters, so an
+    acronym doesn't make a line shouted in a script without case.
     """
     def judged(n_words: Column) -> Column:
         symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
         letters = F.length(F.regexp_replace(line, r"\P{L}+", ""))
-        small = F.length(F.regexp_replace(line, r"\P{Ll}+", ""))
+        capitals = F.length(F.regexp_replace(line, r"\P{Lu}+", ""))
+        cased = F.length(F.regexp_replace(line, r"[^\p{Lu}\p{Ll}]+", ""))
         separators = F.regexp_count(F.regexp_replace(line, F.lit(QUOTED), F.lit("$1$2")), F.lit(SEPARATOR))
         stock = word_count(F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " "))
         return (n_words > 0) & (
             ((n_words < UNPUNCTUATED_WORDS) & ~line.rlike(CLOSING))
             | (symbols * 2 > n_words)
-            | ((n_words >= 3) & (letters >= 10) & (small * 2 < letters) & line.rlike(r"\p{Lu}"))
+            | ((n_words >= 3) & (capitals * 2 > letters) & (cased >= 10))
             | line.rlike(MENU_ENTRY)
             | (line.rlike(SEPARATOR) & (separators >= 2) & (separators * SEPARATORS_ONE_IN >= n_words))
             | (line.rlike(BOILERPLATE) & (stock * BOILERPLATE_ONE_IN >= n_words))

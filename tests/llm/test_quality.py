@@ -50,5 +50,13 @@ def test_prose_may_quote_and_mention_stock_phrases(spark):
     assert all(q["kept"] for q in rows.values())
 
 
+def test_acronyms_do_not_shout_in_scripts_without_case(spark):
+    texts = ["أعلنت شركة IBM اليوم عن حاسوب جديد يعمل بسرعة كبيرة في جميع المدن.",
+             "오늘 NASA 연구원들은 새로운 망원경으로 먼 은하를 관측했다고 여러 신문이 IBM 소식과 함께 UNESCO 회의에서 전했다.",
+             "חברת IBM הודיעה היום על מחשב חדש שפועל מהר מאוד בכל הערים הגדולות."]
+    rows = judge_documents(frame(spark, [*texts, "THIS WHOLE LINE IS SHOUTED AT EVERYBODY WHO COMES BY HERE."])).collect()
+    assert {r["doc_id"]: r["quality"]["kept"] for r in rows} == {0: True, 1: True, 2: True, 3: False}
+
+
 def test_empty_table(spark):
     assert judge_documents(frame(spark, [])).count() == 0
