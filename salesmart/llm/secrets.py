@@ -30,11 +30,19 @@ class Rule:
     least: int = 1
 
 
+#: A private key from its first line to its last. Without a last line it ends with its base64 text, whose
+#: line ends may be escaped; a short line then belongs to it only if nothing else stands there.
+_KEY_LINE = r"[A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADERS = r"(?:\s*+(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash):[^\r\n]*+)*+"
+_KEY_TEXT = r"""(?:[\s"'>,#*]*+[A-Za-z0-9+/=\\]{16,}+)++(?:\s++[A-Za-z0-9+/=\\]{1,15}+(?=["']?\s*(?:[\r\n]|$)))?"""
+PRIVATE_KEY = (rf"-----BEGIN {_KEY_LINE}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LINE}"
+               rf"|(?:{_KEY_HEADERS}{_KEY_TEXT})?)")
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("maps", r"AIza[A-Za-z0-9_-]{35}"),

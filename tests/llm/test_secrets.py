@@ -1,6 +1,8 @@
 """All credentials here are made up for the tests."""
 
+import random
 import re
+import string
 
 from pyspark.sql import functions as F
 from tests.llm.samples import ODD, frame, prose
@@ -49,6 +51,23 @@ def test_redacted_texts_hold_no_secret(spark):
     assert rows[len(ODD)] == "[secret]' and [secret]."
 
 
+def test_no_part_of_a_private_key_is_left(spark):
+    """The keys are random letters, made up for this test."""
+    r = random.Random(3)
+    lines = ["".join(r.choices(string.ascii_letters + string.digits + "+/", k=64)) for _ in range(400)] + ["Zq8/x9=="]
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", ""]
+    whole = ["\n".join([first, *lines, last]), "\\n".join([first, *lines, last]), " ".join([first, *lines, last]),
+             "\r\n".join([first, *headers, *lines, last]), "\n".join([first, *lines]), "\\n".join([first, *lines]),
+             "\n".join([first, *headers, *lines]), "\n> ".join([first, *lines[:-1]]),
+             "\n".join([first, *lines, last]).replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"), first]
+    texts = [f"Before it. {key}\nAfter it comes prose." for key in whole]
+    found = find_secrets(frame(spark, [*texts, f"{whole[4]}\n{whole[0]} and more"]))
+    rows = {r["doc_id"]: r["text"] for r in found.withColumn("text", redact(F.col("text"), F.col("secrets"))).collect()}
+    assert [rows[i] for i in range(len(texts))] == ["Before it. [secret]\nAfter it comes prose."] * len(texts)
+    assert rows[len(texts)] == "[secret]\n[secret] and more"
+
+
 def test_rows_without_or_with_shared_ids_and_empty_tables(spark):
     rows = frame(spark, [f"token={HEX}", "nothing"]).withColumn("doc_id", F.lit(None).cast("long"))
     assert sorted(F_size for (F_size,) in find_secrets(rows).select(F.size("secrets")).collect()) == [0, 2]
