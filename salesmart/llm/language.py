@@ -8,8 +8,10 @@ is corrected for the filter's false positives.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -62,36 +64,47 @@ def chunks(texts: pd.Series) -> Iterator[list[str]]:
 
 @dataclass
 class LanguageFilter:
-    """languages by bit; table: a 64-bit mask per slot."""
+    """languages by bit; table: rows of 64-bit masks, each with a mask per slot for 64 of the languages."""
 
     languages: list[str]
     table: np.ndarray
 
+    @cached_property
     def false_rates(self) -> np.ndarray:
         """For each language, the chance that an n-gram it lacks seems to be there."""
-        return np.array([np.mean((self.table >> np.uint64(i)) & np.uint64(1)) ** HASHES for i in range(len(self.languages))])
+        return np.array([np.mean((self.table[i // 64] >> np.uint64(i % 64)) & np.uint64(1)) ** HASHES
+                         for i in range(len(self.languages))])
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The language of each text and the corrected share of its n-grams that the language holds."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         grams, ends = text_grams(texts)
-        masks = np.bitwise_and.reduce([self.table[s] for s in slots_of(grams)])
-        false = self.false_rates()
+        slots = slots_of(grams)
+        false = self.false_rates
         totals = np.maximum(np.diff(ends), 1)
         shares = np.empty((len(false), len(texts)))
         for i in range(len(false)):
-            held = np.concatenate([[0], np.cumsum((masks >> np.uint64(i)) & np.uint64(1))])
+            if i % 64 == 0:
+                masks = np.bitwise_and.reduce([self.table[i // 64][s] for s in slots])
+            held = np.concatenate([[0], np.cumsum((masks >> np.uint64(i % 64)) & np.uint64(1))])
             shares[i] = (np.diff(held[ends].astype(np.int64)) / totals - false[i]) / (1 - false[i])
         best = np.argmax(shares, axis=0)
         return [self.languages[i] for i in best], np.clip(shares.max(axis=0), 0, 1)
 
 
+def _by_language(values: dict[str, float]) -> Column:
+    """The value for each row's language."""
+    return F.from_json(F.lit(json.dumps(values)), "map<string,double>")[F.col("language")]
+
+
 def learn_filter(labelled: DataFrame, text: str = "text", language: str = "lang",
                  most_texts: int = MOST_TEXTS) -> LanguageFilter:
     """Learn the filter from the rows of ``labelled`` that have a text and a language.
 
     Larger sets are thinned, by a hash of the text, to about ``most_texts``. Tasks count
     n-grams and Spark adds them up; only those common in a language, a bounded number, reach
-    the driver. Up to 64 languages; more, or none, raise an error.
+    the driver. Without any such row the filter has no language, and all texts get ``und``.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
@@ -110,17 +123,14 @@ def learn_filter(labelled: DataFrame, text: str = "text", language: str = "lang"
         F.sum("n").alias("n")).persist()
     totals = {r["language"]: r["n"] for r in counts.groupBy("language").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
-    if not 0 < len(languages) <= 64:
-        raise ValueError(f"the filter holds 1 to 64 languages, not {len(languages)}")
-    floor = F.lit(0.0)
-    for name, n in totals.items():
-        floor = F.when(F.col("language") == name, F.lit(max(2.0, COMMON * n) if n > 1000 else 1.0)).otherwise(floor)
-    common = counts.where(F.col("n") >= floor).select("language", "gram").toPandas()
+    floors = {name: max(2.0, COMMON * n) if n > 1000 else 1.0 for name, n in totals.items()}
+    common = counts.where(F.col("n") >= _by_language(floors)).select("language", "gram").toPandas()
     counts.unpersist()
-    table = np.zeros(SLOTS, dtype=np.uint64)
+    table = np.zeros((-(-len(languages) // 64), SLOTS), dtype=np.uint64)
+    held = dict(list(common.groupby("language")["gram"]))
     for i, name in enumerate(languages):
-        for slots in slots_of(common["gram"][common["language"] == name].to_numpy().astype(np.uint64)):
-            table[slots] |= np.uint64(1 << i)
+        for slots in slots_of(held[name].to_numpy().astype(np.uint64)) if name in held else []:
+            table[i // 64][slots] |= np.uint64(1 << i % 64)
     return LanguageFilter(languages, table)
 
 
@@ -128,8 +138,8 @@ def identify_languages(docs: DataFrame, learned: LanguageFilter, text: str = "te
                        carry: tuple[str | Column, ...] = ("doc_id",)) -> DataFrame:
     """The ``carry`` columns of every row with lang_pred and score (0 to 1) of its whole text.
 
-    Texts that are null or have no letter get ``und`` and score 0. Equal scores go to the
-    language that sorts first.
+    Texts that are null or have no letter get ``und`` and score 0, as do all if no language was
+    learned. Equal scores go to the language that sorts first.
     """
     model = docs.sparkSession.sparkContext.broadcast(learned)
     body = F.col(text)

@@ -32,3 +32,19 @@ def test_held_out_texts_are_told_apart(spark):
 def test_rows_without_text_or_language_teach_nothing(spark):
     learned = learn_filter(frame(spark, ["abcd efgh", None, "ijkl"], lang=["aa", "bb", None]))
     assert learned.languages == ["aa"]
+
+
+def test_more_languages_than_one_mask_holds(spark):
+    names = [f"l{i:03d}" for i in range(150)]
+    r = random.Random(5)
+    own = {n: ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for n in names}
+    learned = learn_filter(frame(spark, [" ".join(own[n]) for n in names], lang=names))
+    assert learned.languages == names
+    rows = identify_languages(frame(spark, [" ".join(own[n][:6]) for n in names]), learned).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in rows} == dict(enumerate(names))
+
+
+def test_nothing_to_learn_from_leaves_texts_undetermined(spark):
+    for labelled in (frame(spark, []), frame(spark, ["some text"], lang=[None])):
+        rows = identify_languages(frame(spark, ["one text", None]), learn_filter(labelled)).collect()
+        assert [(r["lang_pred"], r["score"]) for r in rows] == [("und", 0.0)] * 2
