@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 GRAM, SLOTS, HASHES = 4, 1 << 20, 2
 #: An n-gram belongs to a language from this share of its n-grams on, so at most 1 / COMMON do.
 COMMON = 2e-5
-#: Labelled texts learned from; larger sets are thinned by hash to about this many.
+#: Labelled texts learned from in each language; languages with more are thinned by hash to about this many.
 MOST_TEXTS = 20_000
 #: Texts are worked on in groups of about this many characters.
 CHUNK = 2_000_000
@@ -102,15 +102,17 @@ def learn_filter(labelled: DataFrame, text: str = "text", language: str = "lang"
                  most_texts: int = MOST_TEXTS) -> LanguageFilter:
     """Learn the filter from the rows of ``labelled`` that have a text and a language.
 
-    Larger sets are thinned, by a hash of the text, to about ``most_texts``. Tasks count
-    n-grams and Spark adds them up; only those common in a language, a bounded number, reach
-    the driver. Without any such row the filter has no language, and all texts get ``und``.
+    A language with more than ``most_texts`` texts is thinned, by a hash of the text, to about
+    that many; rarer ones keep all of theirs. Tasks count n-grams and Spark adds them up; only
+    those common in a language, a bounded number, reach the driver. Without any such row the
+    filter has no language, and all texts get ``und``.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
-    texts = rows.count()
-    if texts > most_texts:
-        rows = rows.where(F.shiftrightunsigned(F.xxhash64("text"), 32) < int(2**32 * most_texts / texts))
+    texts = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
+    if max(texts.values(), default=0) > most_texts:
+        rates = {name: 2**32 * min(1.0, most_texts / n) for name, n in texts.items()}
+        rows = rows.where(F.shiftrightunsigned(F.xxhash64("text"), 32) < _by_language(rates))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -48,3 +48,11 @@ def test_nothing_to_learn_from_leaves_texts_undetermined(spark):
     for labelled in (frame(spark, []), frame(spark, ["some text"], lang=[None])):
         rows = identify_languages(frame(spark, ["one text", None]), learn_filter(labelled)).collect()
         assert [(r["lang_pred"], r["score"]) for r in rows] == [("und", 0.0)] * 2
+
+
+def test_a_rare_language_keeps_all_its_texts(spark):
+    names = ["aa"] * 400 + ["dd"] * 8
+    texts = [speech(n, i, 12) for i, n in enumerate(names)]
+    learned = learn_filter(frame(spark, texts, lang=names), most_texts=20)
+    rows = identify_languages(frame(spark, texts[400:]), learned).collect()
+    assert all(r["lang_pred"] == "dd" and r["score"] > 0.99 for r in rows)
