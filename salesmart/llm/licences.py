@@ -1,7 +1,7 @@
 """Licence scan: compare normalised text with licence templates by the Dice coefficient of their word bigrams.
 
 Licence wording stands alone or inside other text, so a document is compared as a whole,
-by paragraph and by line. The coefficient can only reach the threshold when both sides
+by paragraph and by line, and its sentences with notices of one paragraph. The coefficient can only reach the threshold when both sides
 have bigram sets of similar size; templates outside those bounds are not compared.
 All of it is built-in column functions inside one scan.
 """
@@ -10,28 +10,78 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.columns import let
-from salesmart.llm.licence_texts import TEMPLATES
+from salesmart.llm.licence_texts import LONG_TEXTS, TEMPLATES
 
 LEAST_DICE = 0.8
 #: Paragraphs of a template with fewer words are too common to be looked for by themselves.
 PARAGRAPH_WORDS = 20
 
 
-def _template_bigrams(templates: Mapping[str, str]) -> list[dict]:
-    """Bigram sets of whole templates and of their longer paragraphs, for from_json."""
+#: So many paragraphs of a long licence, the longest and if possible its alone, are looked for by themselves.
+LONG_PARAGRAPHS = 3
+
+
+def _words(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+def _bigrams(text: str) -> frozenset[str]:
+    ws = _words(text)
+    return frozenset(f"{a} {b}" for a, b in zip(ws, ws[1:]))
+
+
+def _paragraphs(text: str) -> list[frozenset[str]]:
+    parts = re.split(r"\n\s*\n", text)
+    return [_bigrams(p) for p in parts if len(parts) > 1 and len(p.split()) >= PARAGRAPH_WORDS]
+
+
+def _template_bigrams(templates: Mapping[str, str], long_texts: Mapping[str, str], least_dice: float) -> list[dict]:
+    """Bigram sets of whole templates and of paragraphs that tell a licence from its relatives, for from_json.
+
+    A paragraph that several templates have counts for the shortest of them, unless one of
+    the others, its ``relatives``, is found too.
+    """
+    texts = [*templates.items(), *long_texts.items()]
+    paragraphs = [_paragraphs(text) for _, text in texts]
+    alike = lambda a, b: 2 * len(a & b) >= least_dice * (len(a) + len(b))
     found = []
-    for name, text in templates.items():
-        parts = re.split(r"\n\s*\n", text)
-        for part in [text, *[p for p in parts if len(parts) > 1 and len(p.split()) >= PARAGRAPH_WORDS]]:
-            ws = re.findall("[a-z0-9]+", part.lower())
-            found.append({"licence": name, "bigrams": sorted({f"{a} {b}" for a, b in zip(ws, ws[1:])})})
-    return [t | {"size": len(t["bigrams"])} for t in found]
+    for i, (name, text) in enumerate(texts):
+        found.append((name, _bigrams(text), []))
+        own = []
+        for part in paragraphs[i]:
+            others = [k for k, ps in enumerate(paragraphs) if texts[k][0] != name and any(alike(part, p) for p in ps)]
+            if all(len(texts[k][1]) > len(text) for k in others):
+                own.append((name, part, [texts[k][0] for k in others]))
+        if i >= len(templates):
+            own = sorted(own, key=lambda x: (len(x[2]) > 0, -len(x[1])))[:LONG_PARAGRAPHS]
+        found += own
+    return [{"licence": n, "bigrams": sorted(b), "size": len(b), "relatives": r} for n, b, r in found]
+
+
+def _key_words(notices: Mapping[str, str], least_dice: float) -> list[str]:
+    """Words of which any sentence that is like one of the notices has at least one.
+
+    Such a sentence lacks a bounded share of the notice's bigrams; without any of these
+    words it would lack more.
+    """
+    notices = [_words(t) for t in notices.values()]
+    shared = Counter(w for ws in notices for w in set(ws))
+    keys = set()
+    for ws in notices:
+        pairs = set(zip(ws, ws[1:]))
+        may_lack = (1 - least_dice / (2 - least_dice)) * len(pairs)
+        for word in sorted(set(ws), key=lambda w: (len(w) < 7, len(w) < 4, -shared[w], w)):
+            if sum(not keys.isdisjoint(p) for p in pairs) > may_lack:
+                break
+            keys.add(word)
+    return sorted(keys)
 
 
 def text_bigrams(text: Column) -> Column:
@@ -42,30 +92,40 @@ def text_bigrams(text: Column) -> Column:
 
 
 def find_licences(docs: DataFrame, text: str = "text", templates: Mapping[str, str] = TEMPLATES,
-                  least_dice: float = LEAST_DICE) -> DataFrame:
+                  least_dice: float = LEAST_DICE, long_texts: Mapping[str, str] = LONG_TEXTS) -> DataFrame:
     """Every row of ``docs`` with ``licences`` added (replacing a column of that name).
 
     It is an array of (dice, licence), best first, ties by name, with each licence once at
     its best value of ``least_dice`` or more. Null and empty texts have none.
     """
-    table = F.from_json(F.lit(json.dumps(_template_bigrams(templates))),
-                        "array<struct<licence:string,bigrams:array<string>,size:int>>")
+    known = _template_bigrams(templates, long_texts, least_dice)
+    notices = {name: text for name, text in templates.items() if not re.search(r"\n\s*\n", text)}
+    table = lambda rows: F.from_json(
+        F.lit(json.dumps(rows)), "array<struct<licence:string,bigrams:array<string>,size:int,relatives:array<string>>>")
+    all_known, short_known = table(known), table([t for t in known if t["licence"] in notices])
     slack = least_dice / (2 - least_dice)
-    smallest = min((t["size"] for t in _template_bigrams(templates)), default=0) * slack
+    smallest = min((t["size"] for t in known), default=0) * slack
     body = F.coalesce(F.col(text), F.lit(""))
+    keys = "|".join(_key_words(notices, least_dice)) or "$^"
+    sentences = F.when(F.lower(body).rlike(keys), F.filter(
+        F.split(body, r"(?<=[.!?])\s+|\n\s*\n"), lambda s: F.lower(s).rlike(keys))).otherwise(F.array().cast("array<string>"))
     parts = F.array_distinct(F.concat(F.array(body), F.split(body, r"\n\s*\n"), F.split(body, "\n")))
 
-    def compared(grams: Column) -> Column:
+    def compared(grams: Column, table: Column) -> Column:
         near = F.filter(table, lambda t: (t["size"] >= F.size(grams) * slack) & (t["size"] * slack <= F.size(grams)))
         return F.transform(near, lambda t: F.struct(
             (2.0 * F.size(F.array_intersect(grams, t["bigrams"])) / (F.size(grams) + t["size"])).alias("dice"),
-            t["licence"].alias("licence")))
+            t["licence"].alias("licence"), t["relatives"].alias("relatives")))
 
-    def part_licences(part: Column) -> Column:
-        return F.filter(let(text_bigrams(part), compared), lambda m: m["dice"] >= least_dice)
+    def licences_of(parts: Column, table: Column) -> Column:
+        # n bigrams take at least 4n characters or so: one each side of a space, and the space.
+        long_enough = F.filter(parts, lambda p: F.length(p) > 2 * smallest)
+        return F.flatten(F.transform(long_enough, lambda part: F.filter(
+            let(text_bigrams(part), lambda grams: compared(grams, table)), lambda m: m["dice"] >= least_dice)))
 
-    # n bigrams take at least 4n characters or so: one each side of a space, and the space.
-    long_enough = F.filter(parts, lambda p: F.length(p) > 2 * smallest)
+    def without_relatives(found: Column) -> Column:
+        names = F.transform(found, lambda m: m["licence"])
+        return let(names, lambda ns: F.filter(found, lambda m: ~F.arrays_overlap(m["relatives"], ns)))
 
     def best_of_each(found: Column) -> Column:
         names = F.array_distinct(F.transform(found, lambda m: m["licence"]))
@@ -73,4 +133,5 @@ def find_licences(docs: DataFrame, text: str = "text", templates: Mapping[str, s
             (-F.array_max(F.filter(found, lambda m: m["licence"] == n))["dice"]).alias("dice"), n.alias("licence")))
         return F.transform(F.sort_array(top), lambda m: F.struct((-m["dice"]).alias("dice"), m["licence"].alias("licence")))
 
-    return docs.withColumn("licences", let(F.flatten(F.transform(long_enough, part_licences)), best_of_each))
+    return docs.withColumn("licences", let(
+        F.concat(licences_of(parts, all_known), licences_of(sentences, short_known)), lambda found: let(without_relatives(found), best_of_each)))

@@ -2,7 +2,7 @@ import re
 
 from tests.llm.samples import ODD, frame, prose
 
-from salesmart.llm.licence_texts import TEMPLATES
+from salesmart.llm.licence_texts import LONG_TEXTS, TEMPLATES
 from salesmart.llm.licences import find_licences
 
 
@@ -34,3 +34,25 @@ def test_size_bounds_lose_no_licence(spark):
         own = bigrams(r["text"])
         best = {n: max(2 * len(own & bigrams(p)) / max(1, len(own) + len(bigrams(p))) for p in ps) for n, ps in parts.items()}
         assert {m["licence"]: round(m["dice"], 6) for m in r["licences"]} == {n: round(d, 6) for n, d in best.items() if d >= 0.8}
+
+
+def best(spark, texts):
+    return {r["doc_id"]: r["licences"][0]["licence"] if r["licences"] else None for r in find_licences(frame(spark, texts)).collect()}
+
+
+def test_long_licences_are_named_alone_and_inside_other_text(spark):
+    names = [*LONG_TEXTS]
+    texts = [LONG_TEXTS[n] for n in names] + [f"{prose(5, 9000)}\n\n{LONG_TEXTS[n]}" for n in names]
+    assert best(spark, texts) == dict(enumerate(names * 2))
+
+
+def test_relatives_are_told_apart(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-or-later notice", "GPL-3.0-or-later notice"]
+    texts = [TEMPLATES[n] for n in names] + [f"{prose(6, 900)}\n\n{TEMPLATES[n]}" for n in names]
+    assert best(spark, texts) == dict(enumerate(names * 2))
+
+
+def test_a_notice_inside_a_longer_line_is_found(spark):
+    notices = [n for n, t in TEMPLATES.items() if "\n\n" not in t]
+    texts = [f"{prose(7, 60)} {' '.join(TEMPLATES[n].split())} {prose(8, 60)}" for n in notices]
+    assert best(spark, texts) == dict(enumerate(notices))
