@@ -7,12 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, licences, mixing, near_duplicates, neighbours, packing, quality, secrets, tokens
+from salesmart.llm import (
+    compression,
+    language,
+    licences,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    tokens,
+)
 
 #: Relative weights of sources in code point order, in turn; the words a mix takes, as a share of all; most uses of a text.
 MIX_WEIGHTS, MIX_SHARE, MOST_REPEATS = (3, 1, 2), 1.5, 2
 #: Texts with more tokens than this are flagged.
 TOKEN_LIMIT = 512
+#: Texts with at least this score count as good.
+GOOD_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +100,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, out of all."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.find_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def _keyed_remainder(divisor: int) -> F.Column:
+    """A remainder that parts documents by their id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is a good one; a fifth of the labels is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(_keyed_remainder(5) != 0)
+    scored = compression.score_quality(docs, compression.learn_quality(docs, labels),
+                                       carry=("doc_id", (_keyed_remainder(5) == 0).alias("held_out")))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
