@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import (
     compression,
+    divergence,
     language,
     licences,
     mixing,
@@ -114,3 +115,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = compression.score_quality(docs, compression.learn_quality(docs, labels),
                                        carry=("doc_id", (_keyed_remainder(5) == 0).alias("held_out")))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return divergence.compare_sources(read_table(spark, folder, "documents"))
