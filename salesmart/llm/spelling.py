@@ -22,7 +22,7 @@ from salesmart.session import scratch_path
 LETTERS = [*range(65, 91), *range(97, 123), *range(0xC0, 0x100)]
 FOLD = bytes((b + 32 if b < 91 else b) if b in LETTERS else 32 for b in range(256))
 #: A task hands on its word counts when it holds this many.
-HELD = 500_000
+HELD = 200_000
 #: Words in one filter at most, 64-bit slots per two words, and bits set for each word in its slot.
 FILTER_WORDS, BITS = 1 << 20, 5
 #: Filters sent to the tasks at once: 32 of up to 4 MB each, however large the vocabulary.
