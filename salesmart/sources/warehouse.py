@@ -5,6 +5,9 @@ only then appends one commit record naming all of them to ``<root>/_commits``. R
 follow the newest commit, so a run that stops part-way leaves version folders that no
 commit names and that no reader ever sees; the next run simply publishes again. Nothing
 is deleted: earlier versions stay where they are until an operator removes them.
+
+A table can also consist of parts that are replaced one by one: each is committed under the
+table's name, a slash and its own, and one with an empty path is no longer there.
 """
 
 from __future__ import annotations
@@ -72,6 +75,10 @@ class Warehouse:
         newest = self._commits().groupBy("table_name").agg(F.max_by("path", "version").alias("path"))
         return {row.table_name: row.path for row in newest.collect()}
 
+    def part_paths(self, name: str) -> dict[str, str]:
+        """Path of every part that a table has or had, by the part's name; empty for those no longer there."""
+        return {part[len(name) + 1:]: path for part, path in self.current_paths().items() if part.startswith(f"{name}/")}
+
     def table(self, name: str) -> DataFrame:
         """The published table."""
         path = self.current_paths().get(name)
