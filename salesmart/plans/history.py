@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans.cleaning import clean_users
 from salesmart.plans.schemas import USER_COLUMNS
+from salesmart.sources.buckets import BUCKETS, BucketedTables
 from salesmart.sources.warehouse import Warehouse
 
 DETAILS = [c for c in USER_COLUMNS if c != "user_uuid"]
@@ -26,14 +27,23 @@ def user_versions(rows: DataFrame) -> DataFrame:
                          F.col("index").alias("from_index"), F.lead("index").over(by_index).alias("to_index"), *DETAILS)
 
 
-def load_user_history(warehouse: Warehouse, batch: DataFrame, table: str = "dim_user_history") -> DataFrame:
+def load_user_history(warehouse: Warehouse, batch: DataFrame, table: str = "dim_user_history",
+                      buckets: int = BUCKETS) -> DataFrame:
     """Merge a batch of raw legacy rows into the published history.
 
-    The cleaned rows are appended to a folder of their own, from which the history is
-    derived: a late batch can then split a version that looked unbroken, and a batch that
-    comes again changes nothing.
+    The cleaned rows are kept in a table of their own, from which versions are derived: a late
+    batch can then split a version that looked unbroken, and a batch that comes again changes
+    nothing. Both tables lie in hash buckets of the user key, published together, and only
+    buckets with users of the batch are read and written again.
     """
-    seen = f"{warehouse.root}/{table}_rows"
-    clean_users(batch, keep_index=True).write.mode("append").parquet(seen)
-    warehouse.publish({table: user_versions(warehouse.spark.read.parquet(seen))})
-    return warehouse.table(table)
+    store, seen = BucketedTables(warehouse, "user_uuid", buckets), f"{table}_rows"
+    incoming = clean_users(batch, keep_index=True).where("user_uuid is not null").distinct()
+    touched, version = store.touched(incoming), warehouse.new_version()
+    if touched:
+        before = store.rows(seen, touched)
+        rows = incoming if before is None else before.unionByName(incoming).distinct()
+        paths = store.write(seen, rows, touched, version)
+        written = warehouse.spark.read.parquet(*filter(None, paths.values()))
+        warehouse.commit(paths | store.write(table, user_versions(written), touched, version), version)
+    versions = store.rows(table, range(buckets))
+    return user_versions(incoming) if versions is None else versions

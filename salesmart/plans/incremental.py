@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.plans.cleaning import clean_orders, clean_users
 from salesmart.plans.schemas import USER_COLUMNS
 from salesmart.session import path_exists
+from salesmart.sources.buckets import BUCKETS, BucketedTables
 from salesmart.sources.warehouse import Warehouse
 
 BLOCK = "index_block"
@@ -40,26 +41,40 @@ def read_order_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     return spark.read.parquet(fact_path).drop(BLOCK)
 
 
-def merge_user_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Users after merging a batch of raw legacy rows: one row per user key, largest ``index`` winning.
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """One cleaned row per user key: that with the largest ``index``.
 
     The winner is chosen by an aggregation (combined per task before the shuffle), so a
-    user key with very many rows does not gather them in one task. Merging the same batch
-    again changes nothing, and the result does not depend on the order batches arrive in.
+    user key with very many rows does not gather them in one task.
     """
-    incoming = clean_users(batch, keep_index=True)
-    rows = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
     others = [c for c in USER_COLUMNS if c != "user_uuid"]
     best = rows.groupBy("user_uuid").agg(F.max(F.struct("index", *others)).alias("_w"))
     return best.select(F.col("_w.index").alias("index"), *[F.col(f"_w.{c}").alias(c) for c in others],
                        "user_uuid").select("index", *USER_COLUMNS)
 
 
-def upsert_users(warehouse: Warehouse, batch: DataFrame, table: str = "dim_users_merged") -> DataFrame:
-    """Merge a batch into the published users table (updating matched keys, inserting new ones)."""
-    try:
-        current = warehouse.table(table)
-    except KeyError:
-        current = None
-    warehouse.publish({table: merge_user_batch(current, batch)})
-    return warehouse.table(table)
+def merge_user_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Users after merging a batch of raw legacy rows: one row per user key, largest ``index`` winning.
+
+    Merging the same batch again changes nothing, and the result does not depend on the order
+    batches arrive in.
+    """
+    incoming = clean_users(batch, keep_index=True)
+    return newest_rows(incoming if current is None else current.select(*incoming.columns).unionByName(incoming))
+
+
+def upsert_users(warehouse: Warehouse, batch: DataFrame, table: str = "dim_users_merged",
+                 buckets: int = BUCKETS) -> DataFrame:
+    """Merge a batch into the published users table (updating matched keys, inserting new ones).
+
+    The table is kept in hash buckets of the user key. Only those with users of the batch are
+    read and written again; the files of all others stay as they are.
+    """
+    store = BucketedTables(warehouse, "user_uuid", buckets)
+    touched = store.touched(clean_users(batch, keep_index=True))
+    if touched:
+        version = warehouse.new_version()
+        merged = merge_user_batch(store.rows(table, touched), batch)
+        warehouse.commit(store.write(table, merged, touched, version), version)
+    users = store.rows(table, range(buckets))
+    return merge_user_batch(None, batch) if users is None else users

@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans import cleaning, customers, pseudonyms, quality, repair, reports, sales, wide
+from salesmart.plans import cleaning, customers, pseudonyms, quality, repair, reports, sales, stored, wide
 from salesmart.plans.publish import build_star_schema as publish_star
 from salesmart.plans.publish import publish_table
 from salesmart.plans.star import RawTables, Star, sql_over_tables
@@ -426,6 +426,13 @@ def build_sales_wide_table(spark: SparkSession, source_dir: str, warehouse: Ware
     return publish_table(warehouse or default_warehouse(spark), "sales_wide", df)
 
 
+def monthly_sales_from_stored_star(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store orders and dates by their join key, then report monthly sales from them without shuffling either."""
+    target, star = warehouse or default_warehouse(spark), _star(spark, source_dir)
+    stored.store_star_by_date(star, target)
+    return sales.sales_by_year_month(stored.stored_star(target, star))
+
+
 def publish_repaired_star(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish a star without key violations, apart from the original, with the rows set aside."""
     target = warehouse or Warehouse(spark, f"{warehouse_root(spark)}/repaired")

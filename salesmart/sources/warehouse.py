@@ -80,11 +80,12 @@ class Warehouse:
         return {part[len(name) + 1:]: path for part, path in self.current_paths().items() if part.startswith(f"{name}/")}
 
     def table(self, name: str) -> DataFrame:
-        """The published table."""
-        path = self.current_paths().get(name)
-        if path is None:
+        """The published table, or all its parts."""
+        paths = self.current_paths()
+        found = [paths[name]] if name in paths else [path for path in self.part_paths(name).values() if path]
+        if not found:
             raise KeyError(f"table {name!r} has not been published under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*found)
 
     def unpublished_versions(self, name: str) -> list[str]:
         """Version folders of a table that no commit names: output of runs that stopped part-way."""

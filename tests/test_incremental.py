@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans.cleaning import clean_orders, clean_users
-from salesmart.plans.incremental import append_order_batch, merge_user_batch, read_order_fact
+from salesmart.plans.incremental import append_order_batch, merge_user_batch, read_order_fact, upsert_users
 from salesmart.plans.star import RawTables
+from salesmart.sources.warehouse import Warehouse
 from tests.conftest import data_dir
 
 
@@ -33,6 +35,20 @@ def test_user_merge_is_independent_of_batch_order(spark):
     assert forward.count() == clean_users(users).select("user_uuid").distinct().count()
 
 
+def test_a_small_merge_leaves_most_files_as_they_were(spark, tmp_path):
+    users = RawTables.read(spark, data_dir("odd")).legacy_users
+    warehouse = Warehouse(spark, str(tmp_path / "published"))
+    assert upsert_users(warehouse, users.where("index < 0"), buckets=8).count() == 0
+    upsert_users(warehouse, users.where("index <> 700"), buckets=8)
+    before = warehouse.part_paths("dim_users_merged")
+    few = upsert_users(warehouse, users.where("index = 700"), buckets=8)
+    after = warehouse.part_paths("dim_users_merged")
+    assert len(before) == 8 and sum(before[name] != after[name] for name in after) == 1
+    assert rows(few) == rows(merge_user_batch(None, users)) == rows(warehouse.table("dim_users_merged"))
+    with pytest.raises(ValueError):
+        upsert_users(warehouse, users, buckets=4)
+
+
 def test_order_appends_are_idempotent(spark, tmp_path):
     raw = RawTables.read(spark, data_dir("odd")).orders_table
     fact = str(tmp_path / "fact")
