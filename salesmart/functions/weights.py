@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import fail_unparsed
 
-# An optional pack count "N x", a number, an optional unit, then stray spaces or dots.
-WEIGHT_TEXT = r"\A\s*(?:(\d+)\s*x\s*)?(\d*\.?\d+)\s*([a-z]*)[\s.]*\z"
+# An optional pack count "N x ", a number, an optional unit, then stray spaces or dots.
+WEIGHT_TEXT = r"\A(?:(\d+) x )?(\d*\.?\d+) *([a-z]*)[ .]*\z"
 
 
 def weight_to_kg(

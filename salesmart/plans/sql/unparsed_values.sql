@@ -22,7 +22,7 @@ bad AS (
     UNION ALL SELECT 'product_details', 'product_price', product_price FROM product_rows
     WHERE product_price IS NOT NULL AND TRY_CAST(replace(product_price, '£', '') AS DECIMAL(12, 2)) IS NULL
     UNION ALL SELECT 'product_details', 'weight', weight FROM product_rows
-    WHERE weight IS NOT NULL AND (NOT regexp_full_match(weight, '\s*(?:(\d+)\s*x\s*)?(\d*\.?\d+)\s*([a-z]*)[\s.]*')
+    WHERE weight IS NOT NULL AND (NOT regexp_full_match(weight, '(?:(\d+) x )?(\d*\.?\d+) *([a-z]*)[ .]*')
                                   OR w.unit NOT IN ('', 'kg', 'g', 'ml', 'oz'))
     UNION ALL SELECT 'date_details', 'day', day FROM dd WHERE day IS NOT NULL AND TRY_CAST(day AS INTEGER) IS NULL
     UNION ALL SELECT 'date_details', 'month', month FROM dd WHERE month IS NOT NULL AND TRY_CAST(month AS INTEGER) IS NULL

@@ -121,8 +121,29 @@ def star_from_folder(spark: SparkSession, folder: str) -> Star:
     return Star.from_raw(RawTables.read(spark, folder))
 
 
+#: Standard SQL: double quotes hold names, and a backslash in text is just that.
+STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+                "spark.sql.parser.escapedStringLiterals": "true"}
+
+
 def sql_over_tables(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
-    """Run Spark SQL text over tables registered as temporary views under their names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    """Run standard SQL text over tables under their names.
+
+    The session's settings and its own views of the same names are as before afterwards.
+    """
+    settings = {key: spark.conf.get(key, None) for key in STANDARD_SQL}
+    own = {name: spark.table(name) for name in tables
+           if any(t.isTemporary and t.name.lower() == name.lower() for t in spark.catalog.listTables(pattern=name))}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        for key, value in STANDARD_SQL.items():
+            spark.conf.set(key, value)
+        return spark.sql(query)
+    finally:
+        for key, value in settings.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, df in own.items():
+            df.createOrReplaceTempView(name)

@@ -70,9 +70,14 @@ class Warehouse:
         """``unpublished_versions`` for several tables."""
         return {name: self.unpublished_versions(name) for name in names}
 
-    def current_paths(self) -> dict[str, str]:
-        """Published path of every table, from the newest commit naming it."""
-        newest = self._commits().groupBy("table_name").agg(F.max_by("path", "version").alias("path"))
+    def versions(self) -> list[str]:
+        """All published versions, oldest first."""
+        return sorted(r.version for r in self._commits().select("version").distinct().collect())
+
+    def current_paths(self, version: str | None = None) -> dict[str, str]:
+        """Published path of every table, from the newest commit naming it (up to a version, if given)."""
+        commits = self._commits() if version is None else self._commits().where(F.col("version") <= version)
+        newest = commits.groupBy("table_name").agg(F.max_by("path", "version").alias("path"))
         return {row.table_name: row.path for row in newest.collect()}
 
     def part_paths(self, name: str) -> dict[str, str]:

@@ -62,17 +62,18 @@ def test_luhn_rejects_every_single_digit_change(spark):
 
 
 def test_weights(spark):
-    values = ["1.6kg", "590g", "400ml", "16oz", "5", "12 x 100g", "77g .", "100 g", "12x100g", None]
+    values = ["1.6kg", "590g", "400ml", "16oz", "5", "12 x 100g", "77g .", "100 g", None]
     got = apply(spark, values, lambda c: weight_to_kg(c, rules.WEIGHT_UNIT_FACTORS))
-    expected = ["1.6", "0.59", "0.4", "0.4528", "5", "1.2", "0.077", "0.1", "1.2", None]
+    expected = ["1.6", "0.59", "0.4", "0.4528", "5", "1.2", "0.077", "0.1", None]
     assert got == [None if e is None else Decimal(e).quantize(Decimal("0.000001")) for e in expected]
 
 
 def test_weight_with_unknown_unit_fails_or_nulls(spark):
-    df = one_column(spark, ["3lb"])
-    with pytest.raises(PySparkException):
-        df.select(weight_to_kg(F.col("v"), rules.WEIGHT_UNIT_FACTORS)).collect()
-    assert df.select(weight_to_kg(F.col("v"), rules.WEIGHT_UNIT_FACTORS, errors="null")).first()[0] is None
+    for text in ("3lb", "12x100g", " 5kg", "5\tkg", "5kg\n", "x 5kg"):
+        df = one_column(spark, [text])
+        with pytest.raises(PySparkException):
+            df.select(weight_to_kg(F.col("v"), rules.WEIGHT_UNIT_FACTORS)).collect()
+        assert df.select(weight_to_kg(F.col("v"), rules.WEIGHT_UNIT_FACTORS, errors="null")).first()[0] is None
 
 
 def test_weight_classes(spark):

@@ -124,3 +124,19 @@ def test_recommended_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(large["spark.sql.shuffle.partitions"]) == 409600
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_sql_text_is_standard_and_leaves_the_session_alone(spark):
+    people = spark.createDataFrame([("a\\n", 1), ("b", 2)], "name string, \"n\" int".replace('"', "`"))
+    spark.range(3).createOrReplaceTempView("people")
+    try:
+        found = sql_over_tables(spark, {"people": people, "others": people},
+                                """SELECT "name", p."n" AS "The N" FROM people p WHERE name = 'a\\n' OR name = 'it''s'""")
+        assert found.columns == ["name", "The N"] and [tuple(r) for r in found.collect()] == [("a\\n", 1)]
+        assert spark.table("people").count() == 3 and not spark.catalog.tableExists("others")
+        assert spark.sql("""SELECT "text" AS t""").first().t == "text"
+        with pytest.raises(Exception):
+            sql_over_tables(spark, {"people": people}, "SELECT nothing FROM people")
+        assert spark.table("people").count() == 3
+    finally:
+        spark.catalog.dropTempView("people")
