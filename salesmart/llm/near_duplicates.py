@@ -101,17 +101,22 @@ def _estimated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pairs.loc[estimate >= LEAST_ESTIMATE, ["a", "b"]]
 
 
+def _bitmap(shingles: np.ndarray) -> list[int]:
+    bits = np.zeros(REST_BITS, dtype=np.uint8)
+    bits[shingles % np.uint64(REST_BITS)] = 1
+    return np.packbits(bits).view(np.int64).tolist()
+
+
 def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How many shingles the sets of a and b share, and a bitmap of those that only b has."""
+    """How many shingles the sets of a and b share, and bitmaps of those that only b has and only a has."""
     for pairs in batches:
-        shared, rest = [], []
+        shared, rest, lacks = [], [], []
         for a, b in zip(shingle_sets(pairs["text_a"]), shingle_sets(pairs["text_b"])):
             own = np.setdiff1d(b, a, assume_unique=True)
             shared.append(len(b) - len(own))
-            bits = np.zeros(REST_BITS, dtype=np.uint8)
-            bits[own % np.uint64(REST_BITS)] = 1
-            rest.append(np.packbits(bits).view(np.int64).tolist())
-        yield pairs[["a", "b"]].assign(shared=shared, rest=rest)
+            rest.append(_bitmap(own))
+            lacks.append(_bitmap(np.setdiff1d(a, b, assume_unique=True)))
+        yield pairs[["a", "b"]].assign(shared=shared, rest=rest, lacks=lacks)
 
 
 def _similar(shared: Column, size_a: Column, size_b: Column) -> Column:
@@ -124,10 +129,10 @@ def _side(table: DataFrame, name: str, *columns: str) -> DataFrame:
 
 
 def compare_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents with the number of shingles they share and a map of b's others."""
+    """Pairs (a, b) of documents with the number of shingles they share and maps of b's others and of a's."""
     with_texts = pairs.join(_side(texts, "b", "text"), "b").join(_side(texts, "a", "text"), "a")
     kind = texts.schema["document"].dataType.simpleString()
-    return with_texts.mapInPandas(_compared, f"a {kind}, b {kind}, shared long, rest array<long>")
+    return with_texts.mapInPandas(_compared, f"a {kind}, b {kind}, shared long, rest array<long>, lacks array<long>")
 
 
 def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -157,16 +162,19 @@ def open_pairs(members: DataFrame, placed: DataFrame) -> DataFrame:
     """Pairs that may be similar and are not yet in one component.
 
     ``members`` holds (document, bucket). ``placed`` has a row per document: component,
-    size, centre, shared (shingles it has in common with the centre) and rest (a map of its others).
+    size, centre, shared (shingles it has in common with the centre), rest (a map of its others) and
+    lacks (a map of the centre's others).
     """
     bits = lambda x, y: F.aggregate(F.zip_with(x, y, lambda i, j: F.bit_count(i.bitwiseAND(F.bitwise_not(j)))), F.lit(0), lambda m, n: m + n)
     # Every bit that only one map has stands for at least one shingle that the other set lacks.
     beside = F.least(*[F.col(f"{x}.size") - F.col(f"{x}.shared") - bits(F.col(f"{x}.rest"), F.col(f"{y}.rest")) for x, y in ("ab", "ba")])
     common = F.least("a.shared", "b.shared")
+    # Of what one has in common with the centre, the other lacks a shingle for every bit that only its map has.
+    within = F.least(*[F.col(f"{x}.shared") - bits(F.col(f"{y}.lacks"), F.col(f"{x}.lacks")) for x, y in ("ab", "ba")])
     sizes = (F.col("a.size"), F.col("b.size"))
     # The cheap bound without the maps comes first.
     possible = _similar(F.least(common + F.least(sizes[0] - F.col("a.shared"), sizes[1] - F.col("b.shared")), *sizes), *sizes) & \
-        _similar(common + beside, *sizes)
+        _similar(within + beside, *sizes)
     same = pairs_across(placed, "centre", possible)
     met = members.join(placed.select("document", "component", "size", "centre"), "document")
     mixed = met.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
@@ -219,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
                    .select(F.col("centre").alias("a"), F.col("document").alias("b")), "links")
     found = connected_components(links)
     placed = _saved(placed.join(found, F.col("document") == F.col("node"), "left").select(
-        "document", "size", "centre", "shared", "rest", F.coalesce("component", "document").alias("component")), "placed")
+        "document", "size", "centre", "shared", "rest", "lacks", F.coalesce("component", "document").alias("component")), "placed")
 
     rest = likely_pairs(open_pairs(members.select("document", "bucket"), placed), classes)
     sizes = [classes.select(F.col("document").alias(c), F.col("size").alias(f"size_{c}")) for c in "ab"]

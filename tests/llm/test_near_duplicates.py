@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import functions as F
 from tests.llm.samples import ODD, WORDS, frame, prose
 
-from salesmart.llm.near_duplicates import estimate_similarity, near_duplicate_groups, sketch
+from salesmart.llm import near_duplicates
+from salesmart.llm.near_duplicates import estimate_similarity, likely_pairs, near_duplicate_groups, sketch
 
 
 def shingles(text):
@@ -46,6 +47,20 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected(texts)
 
 
+def test_a_large_group_of_near_copies_forms_few_pairs(spark, monkeypatch):
+    formed = []
+
+    def counted(pairs, classes):
+        formed.append(pairs.count())
+        return likely_pairs(pairs, classes)
+
+    monkeypatch.setattr(near_duplicates, "likely_pairs", counted)
+    texts = [edited(prose(1, 200), i, 1 + i % 12) for i in range(400)]
+    rows = near_duplicate_groups(frame(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected(texts)
+    assert formed[0] < len(texts)
+
+
 def test_sketches_merge_and_estimate():
     values = np.random.default_rng(1).integers(0, 2**63, 3000).astype(np.uint64)
     a, b = values[:2500], values[500:]
