@@ -430,6 +430,12 @@ def build_sales_wide_table(spark: SparkSession, source_dir: str, warehouse: Ware
     return publish_table(warehouse or default_warehouse(spark), "sales_wide", df)
 
 
+def build_sales_cube(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish ``sales_cube``: sales, orders and buyers by year, store country, store type and category, with all subtotals."""
+    df = wide.sales_cube(wide.sales_wide_table(_star(spark, source_dir)))
+    return publish_table(warehouse or default_warehouse(spark), "sales_cube", df)
+
+
 def monthly_sales_from_stored_star(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store orders and dates by their join key, then report monthly sales from them without shuffling either."""
     target, star = warehouse or default_warehouse(spark), _star(spark, source_dir)

@@ -3,7 +3,7 @@
 Each ``sql/<job>.sql`` file says what a job returns, written directly against the raw
 source tables (registered as views under their names). The shared cleaning rules are the
 common table expressions of ``sql/star_views.sql``; ``{year_month_sales}`` and
-``{store_totals}`` stand for shared fragments. Tests run both and compare.
+``{store_totals}`` stand for shared fragments, and ``{build_sales_wide_table}`` for that job's. Tests run both and compare.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def _strip_comments(text: str) -> str:
 def oracle_sql_for(name: str) -> str:
     """The full DuckDB statement for one job."""
     body = _read(name)
-    for fragment in FRAGMENTS[1:]:
+    for fragment in (*FRAGMENTS[1:], "build_sales_wide_table"):
         body = body.replace("{" + fragment + "}", _read(fragment))
     views = _strip_comments(_read("star_views"))
     joiner = "\n" if body.lstrip().upper().startswith("SELECT") else ",\n"

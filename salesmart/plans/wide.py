@@ -1,11 +1,11 @@
-"""One flat sales table: every order row with its buyer, card, store, product and date details."""
+"""One flat sales table: every order row with its buyer, card, store, product and date details; and its totals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.plans.measures import agreed_values, date_parts
+from salesmart.plans.measures import agreed_values, date_parts, sales_or_zero
 from salesmart.plans.star import Star
 
 
@@ -27,3 +27,22 @@ def sales_wide_table(star: Star) -> DataFrame:
         "date_uuid", "sale_time", "user_uuid", "buyer_country", "card_provider", "store_code", "store_type",
         "locality", "store_country", "product_code", "product_name", "category", "product_price", "product_quantity",
         (F.col("product_quantity") * F.col("product_price")).cast("decimal(18,2)").alias("sales"))
+
+
+#: What the cube groups sales by.
+ATTRIBUTES = ["year", "store_country", "store_type", "category"]
+
+
+def sales_cube(sales: DataFrame) -> DataFrame:
+    """Orders, units, sales and distinct buyers of the flat table for every choice of ``ATTRIBUTES``.
+
+    ``grouped_by`` names the chosen ones; the others are null, as are unknown values. Each
+    buyer's rows are summed first, so that the sixteen choices multiply far fewer rows.
+    """
+    per_buyer = sales.withColumn("year", F.year("sale_time")).groupBy(*ATTRIBUTES, "user_uuid").agg(
+        F.count("*").alias("orders"), F.sum("product_quantity").alias("units"), F.sum("sales").alias("sales"))
+    names = F.concat_ws(",", *[F.when(F.grouping(a) == 0, a) for a in ATTRIBUTES])
+    found = per_buyer.cube(*ATTRIBUTES).agg(
+        names.alias("grouped_by"), F.sum("orders").alias("orders"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        sales_or_zero(F.sum("sales")).alias("total_sales"), F.count_distinct("user_uuid").alias("buyers"))
+    return found.select("grouped_by", *ATTRIBUTES, "orders", "units", "total_sales", "buyers")
