@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans import cleaning, customers, pseudonyms, quality, repair, reports, sales, spells, stored, wide
+from salesmart.plans import cleaning, customers, journeys, pseudonyms, quality, repair, reports, sales, spells, stored, wide
 from salesmart.plans.publish import build_star_schema as publish_star
 from salesmart.plans.publish import publish_table
 from salesmart.plans.star import RawTables, Star, sql_over_tables
@@ -377,6 +377,10 @@ def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.exact_duplicate_rows(_raw(spark, source_dir))
 
 
+def impossible_card_journeys(spark: SparkSession, source_dir: str, speed: float = journeys.SPEED) -> DataFrame:
+    return journeys.impossible_card_journeys(_star(spark, source_dir), speed)
+
+
 def store_trading_spells(spark: SparkSession, source_dir: str, gap: int = spells.GAP) -> DataFrame:
     return spells.store_trading_spells(_star(spark, source_dir), gap)
 
