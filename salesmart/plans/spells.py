@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.functions import seconds_between
 from salesmart.plans import rules
 from salesmart.plans.cleaning import clean_orders
-from salesmart.plans.measures import date_parts, price_list, with_dates
+from salesmart.plans.measures import price_list, with_dates
 from salesmart.plans.star import Star
 from salesmart.sources.buckets import BUCKETS, BucketedTables
 from salesmart.sources.warehouse import Warehouse
