@@ -8,7 +8,7 @@ mandatory trigrams, such as a run of hex digits, searches every text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as op
@@ -48,6 +48,9 @@ RULES = (
     Rule("maps", r"AIza[A-Za-z0-9_-]{35}"),
 )
 
+#: Texts are cut into blocks of so many characters to replace spans.
+BLOCK = 2048
+
 #: A part of an expression with more possible texts than this is not spelled out.
 MOST_TEXTS = 32
 
@@ -123,26 +126,33 @@ def rule_candidates(postings: DataFrame, queries: dict[str, list[frozenset[str]]
             .where("held = needed").groupBy("document").agg(F.collect_set("kind").alias("kinds")))
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of numbers, by doubling steps: n log n work, however long the array."""
+    steps = F.filter(F.array(*(F.lit(1 << k) for k in range(30))), lambda step: step < F.size(values))
+    return F.aggregate(steps, values, lambda done, step: F.transform(
+        done, lambda x, i: F.when(i < step, x).otherwise(combine(x, F.get(done, i - step)))))
+
+
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """The rule's matches in one text: start, rank of the rule, end and kind; positions in code points."""
-    kind = "struct<start:int,rank:int,end:int,kind:string>"
     pattern = F.lit(rule.pattern)
-    lengths = F.arrays_zip(
-        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("match"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("value"),
-    )
+    gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
+    matches = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
+    values = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        end = start + F.coalesce(x["match"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        found = F.when(x["value"] >= rule.least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+    def placed(found: Column) -> Column:
+        ends = _running(F.transform(found, lambda x: x["gap"] + x["match"]), lambda a, b: a + b)
+        spans = let(ends, lambda at: F.transform(found, lambda x, i: F.struct(
+            (F.get(at, i) - x["match"]).alias("start"), F.lit(rank).alias("rank"), F.get(at, i).alias("end"),
+            F.lit(rule.kind).alias("kind"), x["value"].alias("value"))))
+        return F.transform(F.filter(spans, lambda s: s["value"] >= rule.least), lambda s: F.struct(
+            s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
 
-    none = F.array().cast(f"array<{kind}>")
-    state = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(lengths, state, step, lambda s: s["found"])).otherwise(none)
+    # The text after the last match is a gap without one.
+    found = F.filter(F.arrays_zip(gaps.alias("gap"), matches.alias("match"), values.alias("value")),
+                     lambda x: x["match"].isNotNull())
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+    return F.when(text.rlike(rule.pattern), let(found, placed)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -179,13 +189,28 @@ def span_list(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mark``; spans that overlap or touch are replaced as one."""
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        kept = F.when(s["start"] > state["at"], F.concat(state["kept"], gap, F.lit(mark))).when(
-            (s["start"] == 0) & (state["at"] == 0), F.concat(state["kept"], F.lit(mark))).otherwise(state["kept"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), kept.alias("kept"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
-    rest = lambda s: F.concat(s["kept"], F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    """The text with every span replaced by ``mark``; spans that overlap or touch are replaced as one.
+
+    The text is cut into blocks first: a position is then found inside its block, not by
+    counting from the start of a long text for every span.
+    """
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+        head = lambda at: F.coalesce(F.substring(F.get(blocks, last), at, end - last * BLOCK - at + 1), F.lit(""))
+        tail = F.substring(F.get(blocks, first), start - first * BLOCK + 1, F.lit(BLOCK))
+        whole = F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+        return F.when(first == last, head(start - first * BLOCK + 1)).otherwise(F.concat(tail, whole, head(F.lit(1))))
+
+    def joined(blocks: Column, ordered: Column) -> Column:
+        def pieces(reach: Column) -> Column:
+            def piece(s: Column, i: Column) -> Column:
+                before = F.when(i == 0, 0).otherwise(F.get(reach, i - 1))
+                return F.when((i == 0) | (s["start"] > before), F.concat(between(blocks, before, s["start"]), F.lit(mark))).otherwise("")
+
+            end = F.length(text)
+            return F.concat(F.array_join(F.transform(ordered, piece), ""), between(blocks, F.get(reach, F.size(reach) - 1), end))
+
+        return let(_running(F.transform(ordered, lambda s: s["end"]), F.greatest), pieces)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, let(blocks, lambda b: joined(b, spans))).otherwise(text)

@@ -68,6 +68,22 @@ def test_no_part_of_a_private_key_is_left(spark):
     assert rows[len(texts)] == "[secret]\n[secret] and more"
 
 
+def test_thousands_of_secrets_in_one_text(spark):
+    r = random.Random(5)
+    parts = [r.choice([f"token={HEX}", KEY, f"{HEX}{KEY}", "ünï 👩 ", f"{prose(i, 30)} ", "x" * r.randrange(5000)]) for i in range(6000)]
+    texts = [" ".join(parts), f"{KEY} {'y' * 9000}", "z" * (4096 - len(KEY)) + KEY, KEY + "z" * 2048]
+    rows = find_secrets(frame(spark, texts)).withColumn("clean", redact(F.col("text"), F.col("secrets"))).withColumn(
+        "basic", span_list(F.filter("secrets", lambda s: s["rank"] < 3))).collect()
+    for row in rows:
+        text, reach, plain = row["text"], 0, []
+        for i, s in enumerate(row["secrets"]):
+            if i == 0 or s["start"] > reach:
+                plain += [text[reach:s["start"]], "[secret]"]
+            reach = max(reach, s["end"])
+        assert row["basic"] == expected(text)
+        assert row["clean"] == "".join(plain) + text[reach:]
+
+
 def test_rows_without_or_with_shared_ids_and_empty_tables(spark):
     rows = frame(spark, [f"token={HEX}", "nothing"]).withColumn("doc_id", F.lit(None).cast("long"))
     assert sorted(F_size for (F_size,) in find_secrets(rows).select(F.size("secrets")).collect()) == [0, 2]
