@@ -24,7 +24,17 @@ MOST_LOST = 0.5
 UNPUNCTUATED_WORDS = 8
 
 SYMBOLS = "#*$%&|<>"
-CLOSING = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
+#: A sentence's end in the scripts of the world, with what may follow it: quotes, brackets and marks of emphasis.
+CLOSING = r"""[.!?:;…。！？।॥؟۔]["'”’»)\]」』）】》〉*_]*\s*$"""
+#: A line is mostly symbols when it has so many, more than emphasis takes, and they are more than one in this many characters.
+LEAST_SYMBOLS, SYMBOLS_ONE_IN = 5, 7
+#: So many lines before and after a line decide whether it stands in verse or in source code.
+AROUND = 3
+#: Lines of verse: a few words each, of which some end in a pause.
+VERSE_WORDS, PAUSE = (3, 12), r"""[,;:.!?—–…।॥؟۔。！？-]["'”’»)\]」』]*\s*$"""
+#: Lines that only source code has: brackets and semicolons at the ends, assignments, calls, and opening key words.
+CODE = (r"[{};]\s*$|^\s*[})\]]|[\w\])]\s*(?:[-+*/:]?=|=>|->)\s*\S|\w\([^)]*\)+\s*[:;,]?\s*$"
+        r"|^\s*(?:def |class |return\b|import |#include|public |private |static |const |let |var |function |else\b|try:|pass$|break$|//|/\*)")
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|cookie policy|privacy policy|terms of (use|service)|enable javascript"
     r"|lorem ipsum|sign up for our newsletter|click here to|share on (facebook|twitter))\b"
@@ -38,12 +48,26 @@ SEPARATOR, SEPARATORS_ONE_IN = r"\s[|›»>](?=\s)", 5
 QUOTED = "«([^«»]*)»|‹([^‹›]*)›"
 
 
-def line_fails(line: Column) -> Column:
+def in_verse(near: Column) -> Column:
+    """Whether a line stands in verse: at least four lines around it have a few words, and a third of those pause at their ends."""
+    few = lambda line: word_count(line).between(*VERSE_WORDS)
+    return let(F.filter(near, few), lambda lines: (F.size(lines) >= 4) & (
+        3 * F.size(F.filter(lines, lambda line: line.rlike(PAUSE))) >= F.size(lines)))
+
+
+def in_code(near: Column) -> Column:
+    """Whether a line stands in source code: three or more lines around it, and half of all that aren't blank, look like it."""
+    return let(F.size(F.filter(near, lambda line: line.rlike(CODE))), lambda n: (n >= 3) & (
+        2 * n >= F.size(F.filter(near, lambda line: word_count(line) > 0))))
+
+
+def line_fails(line: Column, near: Column) -> Column:
     """Whether one line is navigation, boilerplate, mostly symbols, shouted, or a short unpunctuated scrap.
 
     A blank line never fails. Separators and stock phrases count by their share of the words,
     so prose may mention a privacy policy. Capitals are held against all letters, so an
-    acronym doesn't make a line shouted in a script without case.
+    acronym doesn't make a line shouted in a script without case. ``near`` holds the lines
+    around it, itself included: short lines of verse and of source code stay.
     """
     def judged(n_words: Column) -> Column:
         symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
@@ -53,9 +77,10 @@ def line_fails(line: Column) -> Column:
         separators = F.regexp_count(F.regexp_replace(line, F.lit(QUOTED), F.lit("$1$2")), F.lit(SEPARATOR))
         stock = word_count(F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " "))
         return (n_words > 0) & (
-            ((n_words < UNPUNCTUATED_WORDS) & ~line.rlike(CLOSING))
-            | (symbols * 2 > n_words)
-            | ((n_words >= 3) & (capitals * 2 > letters) & (cased >= 10))
+            ((((n_words < UNPUNCTUATED_WORDS) & ~line.rlike(CLOSING) & ~in_verse(near))
+              | ((symbols >= LEAST_SYMBOLS) & (symbols * SYMBOLS_ONE_IN > F.length(line)))) & ~in_code(near))
+            # Where most letters are capitals, two of them follow each other: few lines need the exact count.
+            | ((n_words >= 3) & line.rlike(r"\p{Lu}\P{L}*\p{Lu}") & (capitals * 2 > letters) & (cased >= 10))
             | line.rlike(MENU_ENTRY)
             | (line.rlike(SEPARATOR) & (separators >= 2) & (separators * SEPARATORS_ONE_IN >= n_words))
             | (line.rlike(BOILERPLATE) & (stock * BOILERPLATE_ONE_IN >= n_words))
@@ -113,7 +138,8 @@ def judge_documents(docs: DataFrame, text: str = "text", most_lost: float = MOST
         return F.struct(F.size(ws).cast("long").alias("n_words"), repeated_window_words(ws).alias("n_repeat_words"))
 
     def cleaned(all_lines: Column) -> Column:
-        return F.array_join(F.filter(all_lines, lambda line: ~line_fails(line)), "\n")
+        return F.array_join(F.filter(all_lines, lambda line, i: ~line_fails(
+            line, F.slice(all_lines, F.greatest(i - AROUND + 1, F.lit(1)), F.least(i, F.lit(AROUND)) + AROUND + 1))), "\n")
 
     solid = lambda c: F.length(F.regexp_replace(c, f"{SPACE}+", "")).cast("long")
     counts, clean = F.col(into)["counts"], F.col(into)["cleaned"]

@@ -29,6 +29,14 @@ def test_stages_take_effect_and_keep_columns(spark, tmp_path):
     assert docs.agg(F.sum("length")).first()[0] > 0
 
 
+def test_duplicates_are_decided_by_row_where_ids_repeat(spark):
+    a, b, c = prose(1, 80), prose(2, 80), prose(3, 80)
+    docs = frame(spark, [a, a, b, c, c, c]).withColumn("doc_id", F.element_at(F.array(*map(F.lit, [1, 2, 2, 3, 3, 4])), F.col("doc_id").cast("int") + 1).cast("long"))
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r["text"] for r in left.collect()) == sorted([a, b, c])
+    assert left.columns == docs.columns
+
+
 def test_empty_documents_pass_all_stages(spark, tmp_path):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")

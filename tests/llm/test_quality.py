@@ -58,5 +58,26 @@ def test_acronyms_do_not_shout_in_scripts_without_case(spark):
     assert {r["doc_id"]: r["quality"]["kept"] for r in rows} == {0: True, 1: True, 2: True, 3: False}
 
 
+def test_short_sentences_of_any_script_stay(spark):
+    texts = ["यह एक छोटा वाक्य है।", "هل هذا سؤال قصير؟", "彼は「もう帰ります。」", "他說：（今天很好。）", "یہ ایک جملہ ہے۔", "**Save it first.**",
+             "**Note:** Save your work before closing it."]
+    rows = judge_documents(frame(spark, [f"{t}\n{prose(11, 40)}" for t in texts])).collect()
+    assert {r["quality"]["lost_share"] for r in rows} == {0.0}
+
+
+def test_verse_and_source_code_stay(spark):
+    """A poem and two source files, written for this test."""
+    poem = ("The river bends below the mill\nand carries leaves away,\nthe miller's lamp is burning still\nto meet the end of day.\n\n"
+            "A heron waits among the reeds,\nas patient as the stone,\nand what the water never needs\nit leaves him for his own.")
+    python = ("import csv\n\ndef total(path, column):\n    found = 0\n    with open(path) as rows:\n        for row in csv.DictReader(rows):\n"
+              "            if row[column]:\n                found += float(row[column])\n    return found\n\nprint(total('a.csv', 'price'))")
+    java = ("public class Counter {\n    private int n = 0;\n\n    public int next() {\n        n += 1;\n        return n;\n    }\n\n"
+            "    public void reset() {\n        n = 0;\n    }\n}")
+    menu = "About us\nOur shops\nGift cards\nCareers\nPress room\nStore finder\nMy account\nContact us today"
+    rows = {r["doc_id"]: r["quality"] for r in judge_documents(frame(spark, [poem, python, java, menu])).collect()}
+    assert [rows[i]["cleaned"] for i in range(3)] == [poem, python, java]
+    assert [rows[i]["kept"] for i in range(4)] == [True, True, True, False]
+
+
 def test_empty_table(spark):
     assert judge_documents(frame(spark, [])).count() == 0
