@@ -31,10 +31,18 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    gone = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, and one of rows equal in id and text.
+
+    Rows are told apart by id and text together, so texts that share an id are judged by themselves.
+    """
+    name, group = free_name(docs, "row"), "component_id"
+    rows = docs.withColumn(name, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicate_groups(rows, name).groupBy(name, group).agg(F.count(F.lit(1)).alias("copies"))
+    kept = rows.join(groups.where((F.col(name) != F.col(group)) | (F.col("copies") > 1)).select(name).hint("shuffle_hash"), name, "left_anti")
+    repeated = groups.where((F.col(name) == F.col(group)) & (F.col("copies") > 1)).select(name)
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, name, "left_semi").dropDuplicates([name, "doc_id", "text"]))
+    return kept.select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
