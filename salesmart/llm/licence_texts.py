@@ -6,11 +6,24 @@ from pathlib import Path
 TEMPLATES = {
     "MIT notice": "Released under the MIT License.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
+    "GPL-2.0 notice": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-SA-4.0 notice":
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-NC-4.0 full notice":
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-ND-4.0 notice":
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "CC-BY-NC-SA-4.0 notice":
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "CC-BY-NC-ND-4.0 notice":
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    "MIT project notice": "This project is licensed under the MIT License.",
+    "Apache-2.0 project notice": "This project is licensed under the Apache License 2.0.",
+    "BSD-3-Clause project notice": "This project is licensed under the BSD 3-Clause License.",
+    "GPL-3.0 project notice": "This project is licensed under the GNU General Public License v3.0.",
     "GPL-2.0-or-later notice": """This program is free software; you can redistribute it and/or modify it under the terms
 of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at
 your option) any later version.""",
@@ -20,11 +33,16 @@ your option) any later version.""",
     "LGPL-2.1-or-later notice": """This library is free software; you can redistribute it and/or modify it under the terms
 of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
 License, or (at your option) any later version.""",
+    "LGPL-3.0-or-later notice": """This program is free software: you can redistribute it and/or modify it under the terms
+of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License,
+or (at your option) any later version.""",
     "AGPL-3.0-or-later notice": """This program is free software: you can redistribute it and/or modify it under the terms
 of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License,
 or (at your option) any later version.""",
     "MPL-2.0 notice":
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-1.1 notice":
+        "The contents of this file are subject to the Mozilla Public License Version 1.1.",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
 except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 
@@ -88,5 +106,8 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
 }
 
+#: Words that tell licences from their relatives, beside the numbers of versions: a notice must have its licence's own and no others.
+TELLING_WORDS = ("noncommercial", "noderivatives", "noderivs", "sharealike", "nc", "nd", "sa", "lesser", "affero", "later")
+
 #: Licence name to the full text of a long licence.
 LONG_TEXTS = {file.stem: file.read_text(encoding="utf-8") for file in sorted(Path(__file__).with_name("licence_files").glob("*.txt"))}
