@@ -45,16 +45,18 @@ def _template_bigrams(templates: Mapping[str, str], long_texts: Mapping[str, str
     """Bigram sets of whole templates and of their paragraphs, for from_json.
 
     A paragraph that several licences have counts for the shortest of them, unless one of
-    the longer ones, its ``relatives``, is found too.
+    the longer ones, its ``relatives``, is found too. One that is like a notice is left to the notice.
     """
     texts = sorted([*templates.items(), *long_texts.items()], key=lambda x: len(x[1]))
     paragraphs = [_paragraphs(text) for _, text in texts]
     alike = lambda a, b: 2 * len(a & b) >= least_dice * (len(a) + len(b))
     whole, parts = [(name, _bigrams(text), []) for name, text in texts], []
+    notices = [_bigrams(text) for text in templates.values() if is_notice(text)]
     for i, (name, _) in enumerate(texts):
         for part in paragraphs[i]:
-            if not any(other != name and alike(part, p) for other, p, _ in parts):
-                parts.append((name, part, [texts[k][0] for k in range(i + 1, len(texts)) if any(alike(part, p) for p in paragraphs[k])]))
+            if not any(alike(part, n) for n in notices) and not any(other != name and alike(part, p) for other, p, _ in parts):
+                longer = [other for k, (other, _) in enumerate(texts) if k > i and other != name and any(alike(part, p) for p in paragraphs[k])]
+                parts.append((name, part, longer))
     short = {name: telling_words(text) for name, text in templates.items() if is_notice(text)}
     return [{"licence": n, "bigrams": sorted(b), "size": len(b), "relatives": r, "telling": short.get(n)} for n, b, r in whole + parts]
 
