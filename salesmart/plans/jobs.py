@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans import cleaning, customers, journeys, pseudonyms, quality, repair, reports, sales, spells, stored, wide
+from salesmart.plans import cleaning, customers, erasure, journeys, pseudonyms, quality, repair, reports, sales, spells, stored, wide
 from salesmart.plans.publish import build_star_schema as publish_star
 from salesmart.plans.publish import publish_table
 from salesmart.plans.star import RawTables, Star, sql_over_tables
@@ -464,6 +464,14 @@ def publish_pseudonymised_star(spark: SparkSession, source_dir: str, secret: str
     return target.table("orders_table")
 
 
+def erase_inactive_customers(spark: SparkSession, source_dir: str, days: int = erasure.KEPT_DAYS,
+                             warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the star, then publish it again without the personal data of customers who stopped buying long ago."""
+    target = warehouse or Warehouse(spark, f"{warehouse_root(spark)}/erased")
+    target.publish(_star(spark, source_dir).as_published())
+    return erasure.erase_inactive_customers(target, days)
+
+
 def conform_uuid_columns(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """UUID values changed or rejected; if none is rejected, the tables are published with canonical keys."""
     raw = _raw(spark, source_dir)

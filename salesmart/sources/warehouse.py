@@ -3,8 +3,9 @@
 Each publish writes every table into a new version folder under ``<root>/<table>/`` and
 only then appends one commit record naming all of them to ``<root>/_commits``. Readers
 follow the newest commit, so a run that stops part-way leaves version folders that no
-commit names and that no reader ever sees; the next run simply publishes again. Nothing
-is deleted: earlier versions stay where they are until an operator removes them.
+commit names and that no reader ever sees; the next run simply publishes again. Earlier
+versions stay where they are until an operator removes them; ``remove_earlier`` removes only
+those that the same object wrote.
 
 A table can also consist of parts that are replaced one by one: each is committed under the
 table's name, a slash and its own, and one with an empty path is no longer there.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     def _commits(self) -> DataFrame:
         """Every commit record; none before the first publish."""
@@ -51,6 +53,7 @@ class Warehouse:
         """Write one table's new version folder without publishing it."""
         path = f"{self.root}/{name}/v={version}"
         df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         return path
 
     def commit(self, paths: Mapping[str, str], version: str) -> None:
@@ -80,6 +83,20 @@ class Warehouse:
         newest = commits.groupBy("table_name").agg(F.max_by("path", "version").alias("path"))
         return {row.table_name: row.path for row in newest.collect()}
 
+    def remove_earlier(self, names: Iterable[str]) -> list[str]:
+        """Delete the tables' earlier published copies that this object wrote; returns the paths of all others still there."""
+        current = set(self.current_paths().values())
+        rows = self._commits().where(F.col("table_name").isin(*names)).select("path").distinct().collect()
+        left = []
+        for path in sorted({row.path for row in rows} - current):
+            if path in self._written:
+                target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+                self._written.remove(path)
+            elif path_exists(self.spark, path):
+                left.append(path)
+        return left
+
     def part_paths(self, name: str) -> dict[str, str]:
         """Path of every part that a table has or had, by the part's name; empty for those no longer there."""
         return {part[len(name) + 1:]: path for part, path in self.current_paths().items() if part.startswith(f"{name}/")}
