@@ -64,7 +64,7 @@ def erase_inactive_customers(warehouse: Warehouse, days: int = KEPT_DAYS) -> Dat
         expired.unpersist()
     left = warehouse.remove_earlier(CHANGED)
     if left:
-        log.warning("copies written by other runs still hold erased data: %s", left)
+        log.warning("copies written by other runs may still hold erased data: %s", left)
     kept = {name: warehouse.table(name).count() for name in CHANGED}
     return spark.createDataFrame(
         [(name, kept[name], had[name] - kept[name], cleared if name == "orders_table" else 0) for name in sorted(CHANGED)],

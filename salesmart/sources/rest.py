@@ -9,7 +9,7 @@ retried with exponential backoff up to ``maxRetries`` times.
 
 Options: ``url``, ``headers`` (JSON object), ``numPartitions`` (default 8),
 ``requestsPerSecond`` (default 8), ``maxRetries`` (default 5), ``timeout`` seconds
-(default 30) and ``transport``: ``http`` (default) or ``file``, which reads each path
+(default 30), ``firstId`` (default 0: ask for records from this id on) and ``transport``: ``http`` (default) or ``file``, which reads each path
 under ``url`` as a file holding the response body, for offline runs.
 
 Because Spark may run a read again (on retry or for each action), land the records once
@@ -89,6 +89,7 @@ class StoreServiceReader(DataSourceReader):
         self.retries = int(options.get("maxRetries", 5))
         self.timeout = float(options.get("timeout", 30))
         self.transport = options.get("transport", "http")
+        self.first = int(options.get("firstId", 0))
         self.columns = [field.name for field in schema.fields]
 
     def count(self) -> int:
@@ -97,9 +98,9 @@ class StoreServiceReader(DataSourceReader):
 
     def partitions(self):
         n = self.count()
-        parts = min(self.partitions_wanted, max(n, 1))
-        step = -(-n // parts) if n else 0
-        return [IdRange(lo, min(lo + step, n)) for lo in range(0, n, step)] if n else [IdRange(0, 0)]
+        asked = max(n - self.first, 0)
+        step = -(-asked // self.partitions_wanted)
+        return [IdRange(lo, min(lo + step, n)) for lo in range(self.first, n, step)] if asked else [IdRange(0, 0)]
 
     def read(self, partition: IdRange):
         interval = self.partitions_wanted / self.rate if self.rate > 0 else 0.0
@@ -139,13 +140,13 @@ def register(spark) -> None:
 
 
 def read_store_records(spark, url: str, headers: dict | None = None, partitions: int = 8,
-                       requests_per_second: float = 8.0, transport: str = "http", max_retries: int = 5):
-    """Every store record of the service, fetched in parallel within the rate limit."""
+                       requests_per_second: float = 8.0, transport: str = "http", max_retries: int = 5, first_id: int = 0):
+    """Every store record of the service from ``first_id`` on, fetched in parallel within the rate limit."""
     register(spark)
     return (spark.read.format("store_service")
             .option("url", url).option("headers", json.dumps(headers or {}))
             .option("numPartitions", str(partitions)).option("requestsPerSecond", str(requests_per_second))
-            .option("transport", transport).option("maxRetries", str(max_retries))
+            .option("transport", transport).option("maxRetries", str(max_retries)).option("firstId", str(first_id))
             .load())
 
 
