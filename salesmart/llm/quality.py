@@ -142,20 +142,23 @@ def judge_documents(docs: DataFrame, text: str = "text", most_lost: float = MOST
             line, F.slice(all_lines, F.greatest(i - AROUND + 1, F.lit(1)), F.least(i, F.lit(AROUND)) + AROUND + 1))), "\n")
 
     solid = lambda c: F.length(F.regexp_replace(c, f"{SPACE}+", "")).cast("long")
-    counts, clean = F.col(into)["counts"], F.col(into)["cleaned"]
-    first = docs.withColumn(into, F.struct(
+
+    def verdict(q: Column) -> Column:
+        counts, clean = q["counts"], q["cleaned"]
+        failed = (counts["n_words"] < LEAST_WORDS) | (
+            100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * counts["n_words"])
+        lost = F.when(q["word_chars"] > 0, 1 - solid(clean) / q["word_chars"]).otherwise(0.0)
+        return let(lost, lambda share: F.struct(
+            counts["n_words"].alias("n_words"), q["word_chars"].alias("word_chars"), q["n_symbols"].alias("n_symbols"),
+            q["n_dup_lines"].alias("n_dup_lines"), counts["n_repeat_words"].alias("n_repeat_words"),
+            failed.alias("base_failed"), share.alias("lost_share"), clean.alias("cleaned"),
+            (~failed & (share <= most_lost)).alias("kept")))
+
+    # A second withColumn would be merged with the first, and the lines judged once for every use of the result.
+    return docs.withColumn(into, let(F.struct(
         let(words(body), measured).alias("counts"),
         solid(body).alias("word_chars"),
         (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         let(with_words, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         let(lines, cleaned).alias("cleaned"),
-    ))
-    failed = (counts["n_words"] < LEAST_WORDS) | (
-        100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * counts["n_words"])
-    lost = F.when(F.col(into)["word_chars"] > 0, 1 - solid(clean) / F.col(into)["word_chars"]).otherwise(0.0)
-    return first.withColumn(into, F.struct(
-        counts["n_words"].alias("n_words"), F.col(into)["word_chars"].alias("word_chars"),
-        F.col(into)["n_symbols"].alias("n_symbols"), F.col(into)["n_dup_lines"].alias("n_dup_lines"),
-        counts["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"),
-        lost.alias("lost_share"), clean.alias("cleaned"), (~failed & (lost <= most_lost)).alias("kept"),
-    ))
+    ), verdict))
