@@ -7,7 +7,7 @@ from decimal import Decimal
 import salesmart.streaming.monthly as monthly
 from salesmart.plans.schemas import RAW_SCHEMAS
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.orders import run_to_end
+from salesmart.streaming.orders import run_to_end, start_dedup_orders_ingest
 
 BATCH = "product_code string, year int, month int, product_quantity int, product_price decimal(12,2), listing boolean"
 
@@ -69,3 +69,16 @@ def test_orders_wait_for_their_date_across_restarts(spark, tmp_path):
     land("orders_table", order(3, "d1"), order(1, "d1"))
     land("product_details", product)
     assert run() == [(2001, 4, Decimal("6.00"), 1, 2), (2001, 5, Decimal("12.00"), 2, 4)]
+
+
+def test_growing_state_lives_on_disk(spark, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    for name in ("orders_table", "product_details", "date_details"):
+        spark.createDataFrame([], RAW_SCHEMAS[name]).write.parquet(str(tmp_path / name))
+    folders = [str(tmp_path / n) for n in ("orders_table", "product_details", "date_details")]
+    run_to_end(monthly.start_monthly_sales(spark, *folders, Warehouse(spark, str(tmp_path / "published")), str(tmp_path / "months")))
+    run_to_end(start_dedup_orders_ingest(spark, folders[0], str(tmp_path / "fact"), str(tmp_path / "orders")))
+    for progress in ("months", "orders"):
+        assert "RocksDBStateStoreProvider" in (tmp_path / progress / "offsets" / "0").read_text()
+    assert spark.conf.get(provider) == before
