@@ -33,7 +33,8 @@ def append_order_batch(spark: SparkSession, batch: DataFrame, fact_path: str, bl
         seen = (spark.read.parquet(fact_path).where(F.col(BLOCK).between(bounds.lo, bounds.hi))
                 .select("index").distinct())
         fresh = cleaned.join(seen, "index", "left_anti")
-    fresh.write.mode("append").partitionBy(BLOCK).parquet(fact_path)
+    # Each block's rows are gathered first, so that a batch adds one file to each, not one per task.
+    fresh.repartition(BLOCK).write.mode("append").partitionBy(BLOCK).parquet(fact_path)
 
 
 def read_order_fact(spark: SparkSession, fact_path: str) -> DataFrame:

@@ -57,3 +57,11 @@ def test_order_appends_are_idempotent(spark, tmp_path):
         append_order_batch(spark, batch, fact, block_size=1000)
     got = read_order_fact(spark, fact)
     assert rows(got) == rows(clean_orders(raw, keep_index=True).select(*got.columns))
+
+
+def test_a_batch_adds_one_file_to_each_block(spark, tmp_path):
+    raw = RawTables.read(spark, data_dir("odd")).orders_table.where("index < 4000")
+    for batch in (raw.where("index % 2 = 0"), raw.where("index % 2 = 1")):
+        append_order_batch(spark, batch.repartition(8), str(tmp_path / "fact"), block_size=1000)
+    assert len(list(tmp_path.glob("fact/index_block=*"))) == 4
+    assert len(list(tmp_path.glob("fact/*/*.parquet"))) == 8
