@@ -21,8 +21,10 @@ def sales_wide_table(star: Star) -> DataFrame:
         .withColumnRenamed("country_code", "store_country")
     products = agreed_values(star.products, "product_code", ["product_name", "category", "product_price"])
     dates = agreed_values(date_parts(star.dates), "date_uuid", ["moment"]).withColumnRenamed("moment", "sale_time")
-    joined = (star.orders.join(stores, "store_code", "left").join(products, "product_code", "left")
-              .join(cards, "card_number", "left").join(users, "user_uuid", "left").join(dates, "date_uuid", "left"))
+    # The longest details come last, so that few joins have to move them; card numbers go after the first.
+    joined = (star.orders.drop("valid_card_number").join(cards, "card_number", "left").drop("card_number")
+              .join(dates, "date_uuid", "left").join(users, "user_uuid", "left")
+              .join(stores, "store_code", "left").join(products, "product_code", "left"))
     return joined.select(
         "date_uuid", "sale_time", "user_uuid", "buyer_country", "card_provider", "store_code", "store_type",
         "locality", "store_country", "product_code", "product_name", "category", "product_price", "product_quantity",

@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 import hmac
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from salesmart.functions import canonical_uuid
 from salesmart.operators.ordered import rows_below
-from salesmart.plans import jobs
+from salesmart.plans import jobs, wide
 from salesmart.plans.history import load_user_history
 from salesmart.plans.pseudonyms import pseudonymised_star
 from salesmart.plans.publish import star_checks
@@ -93,3 +94,9 @@ def test_rows_below_counts_smaller_values_of_the_group(spark):
     assert {(r.g, r.v): (r["rows"], r.below) for r in got} == {
         (g, v): (rows.count((g, v)), sum(1 for h, w in rows if h == g and w is not None and w < v))
         for g, v in set(rows) if v is not None}
+
+
+def test_flat_table_joins_the_longest_details_last(spark):
+    df = wide.sales_wide_table(Star.from_raw(RawTables(**{n: spark.createDataFrame([], s) for n, s in RAW_SCHEMAS.items()})))
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert re.findall(r"Join LeftOuter, \((\w+)#", plan) == ["product_code", "store_code", "user_uuid", "date_uuid", "card_number"]
