@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans.measures import agreed_values, date_parts, sales_or_zero
 from salesmart.plans.star import Star
+from salesmart.session import scratch_path
 
 
 def sales_wide_table(star: Star) -> DataFrame:
@@ -35,16 +36,31 @@ def sales_wide_table(star: Star) -> DataFrame:
 ATTRIBUTES = ["year", "store_country", "store_type", "category"]
 
 
+#: Rows of the flat table per task while buyers are counted; each becomes up to sixteen.
+TASK_ROWS = 50_000
+
+
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Orders, units, sales and distinct buyers of the flat table for every choice of ``ATTRIBUTES``.
 
-    ``grouped_by`` names the chosen ones; the others are null, as are unknown values. Each
-    buyer's rows are summed first, so that the sixteen choices multiply far fewer rows.
+    ``grouped_by`` names the chosen ones; the others are null, as are unknown values. All rows
+    of a buyer meet in one task, which sums them for each choice, so that only totals travel
+    further. Tasks grow in number with the table, not in size.
     """
-    per_buyer = sales.withColumn("year", F.year("sale_time")).groupBy(*ATTRIBUTES, "user_uuid").agg(
+    spark, path = sales.sparkSession, scratch_path(sales.sparkSession, "cube-rows")
+    sales.withColumn("year", F.year("sale_time")).select(*ATTRIBUTES, "user_uuid", "product_quantity", "sales").write.parquet(path)
+    rows = spark.read.parquet(path)
+    # Rows without a buyer are no one's, so they are dealt over many tasks.
+    dealt = F.when(F.col("user_uuid").isNull(), F.xxhash64(*ATTRIBUTES)).otherwise(0)
+    per_buyer = rows.withColumn("_deal", dealt).repartition(rows.count() // TASK_ROWS + 1, "user_uuid", "_deal").groupBy(
+        *ATTRIBUTES, "user_uuid", "_deal").agg(
         F.count("*").alias("orders"), F.sum("product_quantity").alias("units"), F.sum("sales").alias("sales"))
-    names = F.concat_ws(",", *[F.when(F.grouping(a) == 0, a) for a in ATTRIBUTES])
-    found = per_buyer.cube(*ATTRIBUTES).agg(
-        names.alias("grouped_by"), F.sum("orders").alias("orders"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
-        sales_or_zero(F.sum("sales")).alias("total_sales"), F.count_distinct("user_uuid").alias("buyers"))
-    return found.select("grouped_by", *ATTRIBUTES, "orders", "units", "total_sales", "buyers")
+    chosen = [F.getbit("_choice", F.lit(i)) == 1 for i in range(len(ATTRIBUTES))]
+    choices = per_buyer.withColumn("_choice", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(ATTRIBUTES) - 1)))).withColumns(
+        {a: F.when(c, F.col(a)) for a, c in zip(ATTRIBUTES, chosen)})
+    totals = [F.sum(c).alias(c) for c in ("orders", "units", "sales")]
+    found = choices.groupBy("_choice", *ATTRIBUTES, "user_uuid", "_deal").agg(*totals).groupBy("_choice", *ATTRIBUTES).agg(
+        *totals, F.count("user_uuid").alias("buyers"))
+    return found.select(
+        F.concat_ws(",", *[F.when(c, a) for a, c in zip(ATTRIBUTES, chosen)]).alias("grouped_by"), *ATTRIBUTES, "orders",
+        F.coalesce("units", F.lit(0)).alias("units"), sales_or_zero(F.col("sales")).alias("total_sales"), "buyers")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import itertools
 import random
 import re
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -100,3 +102,25 @@ def test_flat_table_joins_the_longest_details_last(spark):
     df = wide.sales_wide_table(Star.from_raw(RawTables(**{n: spark.createDataFrame([], s) for n, s in RAW_SCHEMAS.items()})))
     plan = df._jdf.queryExecution().analyzed().toString()
     assert re.findall(r"Join LeftOuter, \((\w+)#", plan) == ["product_code", "store_code", "user_uuid", "date_uuid", "card_number"]
+
+
+def test_cube_counts_each_buyer_once_per_group_over_many_tasks(spark, monkeypatch):
+    """Sales are made up for this test; some have no buyer."""
+    monkeypatch.setattr(wide, "TASK_ROWS", 3)
+    r = random.Random(4)
+    rows = [(r.choice([None, 2001, 2002]), r.choice([None, "DE", "GB"]), r.choice(["Local", "Web Portal"]), r.choice(["diy", "pets"]),
+             r.choice([None, "a", "b", "c", "d"]), r.choice([None, 1, 2])) for _ in range(60)]
+    sales = spark.createDataFrame(rows, "y int, store_country string, store_type string, category string, user_uuid string, product_quantity short")
+    found = wide.sales_cube(sales.selectExpr("*", "make_timestamp_ntz(y, 5, 1, 0, 0, 0) as sale_time",
+                                             "cast(product_quantity * 1.5 as decimal(18,2)) as sales"))
+    expected = {}
+    for choice in itertools.product([False, True], repeat=4):
+        name = ",".join(itertools.compress(wide.ATTRIBUTES, choice))
+        for *values, user, quantity in rows:
+            group = expected.setdefault((name, *[v if c else None for v, c in zip(values, choice)]), [0, 0, set()])
+            group[0] += 1
+            group[1] += quantity or 0
+            group[2] |= {user} - {None}
+    assert {tuple(f)[:5]: tuple(f)[5:] for f in found.collect()} == {
+        k: (n, units, Decimal(units) * 3 / 2, len(users)) for k, (n, units, users) in expected.items()}
+    assert found.count() == len(expected)
