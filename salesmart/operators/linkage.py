@@ -77,8 +77,9 @@ def link_records(df: DataFrame, key: str, evidence: Sequence[Evidence]) -> DataF
     as these have enough bits to tell one thing from others. Other rows are compared when the
     values they share are rare enough together, each with at most ``SPEAKERS`` rows of a block.
     """
+    # Rows are compared under short numbers, as each stands in many blocks and pairs.
     rows = _saved(df.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("id"), F.array(*[e.value.cast("string") for e in evidence]).alias("values")), "linkage-rows")
+        F.col(key).alias("_key"), F.monotonically_increasing_id().alias("id"), F.array(*[e.value.cast("string") for e in evidence]).alias("values")), "linkage-rows")
     # One row speaks for all that are alike, so that many copies cost no comparisons.
     alike = _saved(rows.groupBy("values").agg(F.min("id").alias("id")), "linkage-alike")
     n = alike.count()
@@ -98,6 +99,9 @@ def link_records(df: DataFrame, key: str, evidence: Sequence[Evidence]) -> DataF
     links = pairs.join(one, "a").join(other, "b").where(score >= size + MARGIN).select("a", "b")
     total = F.aggregate("bits", F.lit(0.0), lambda s, b: s + F.coalesce(b, F.lit(0.0)))
     told = profiles.where(total >= size).select("values", F.col("id").alias("_first"))
-    first = rows.join(told, "values", "left").select("id", F.coalesce("_first", "id").alias("_first"))
+    first = rows.join(told, "values", "left").select("_key", F.coalesce("_first", "id").alias("_first"))
     found = connected_components(links).withColumnRenamed("node", "_first")
-    return first.join(found, "_first", "left").select(F.col("id").alias(key), F.coalesce("component", "_first").alias("component"))
+    groups = _saved(first.join(found, "_first", "left").select("_key", F.coalesce("component", "_first").alias("_group")),
+                    "linkage-groups")
+    smallest = groups.groupBy("_group").agg(F.min("_key").alias("component"))
+    return groups.join(smallest, "_group").select(F.col("_key").alias(key), "component")

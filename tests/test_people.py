@@ -9,6 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from salesmart.operators import linkage
 from salesmart.operators.linkage import MARGIN, Evidence, link_records
 from salesmart.plans.people import link_same_people
 
@@ -66,3 +67,16 @@ def test_one_person_with_very_many_keys_and_people_who_share_a_home(spark):
     alone = [f"k{i:03d}" for i in [*range(200, 602), 603, 604]]
     assert [found[k] for k in alone] == alone
     assert link_same_people(df.limit(0)).count() == 0
+
+
+def test_rows_are_compared_under_short_numbers(spark, monkeypatch):
+    types, save = {}, linkage._saved
+
+    def saved(df, purpose):
+        types[purpose] = dict(df.dtypes).get("id")
+        return save(df, purpose)
+
+    monkeypatch.setattr(linkage, "_saved", saved)
+    df = spark.createDataFrame([("b", "x"), ("a", "x"), ("c", "y")], "key string, v string")
+    assert dict(map(tuple, link_records(df, "key", [Evidence(F.col("v"))]).collect())) == {"a": "a", "b": "a", "c": "c"}
+    assert types["linkage-blocks"] == types["linkage-profiles"] == "bigint"
