@@ -16,6 +16,7 @@ from salesmart.functions.time import sale_instant_utc, utc_date
 from salesmart.plans import rules
 from salesmart.plans.cleaning import clean_orders
 from salesmart.plans.schemas import RAW_SCHEMAS
+from salesmart.sources.tables import keep_by_key
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -130,11 +131,13 @@ def start_daily_sales_with_watermark(spark: SparkSession, source: str, products:
 
     A row's event time is the sale moment of its date row. Rows arriving after their day
     has been closed (older than the watermark) are dropped, so the state stays bounded.
+    Sale moments are worked out and stored by key at the start, not in every micro-batch.
     """
     orders = clean_orders(read_order_files(spark, source, files_per_batch))
-    moments = dates.select(
+    moments = keep_by_key(dates.select(
         "date_uuid",
-        sale_instant_utc(F.col("year"), F.col("month"), F.col("day"), F.col("timestamp")).alias("moment"))
+        sale_instant_utc(F.col("year"), F.col("month"), F.col("day"), F.col("timestamp")).alias("moment")),
+        "date_uuid")
     timed = _priced(orders, products).join(moments, "date_uuid").where(F.col("moment").isNotNull())
     daily = (timed.withWatermark("moment", delay)
              .groupBy(F.window("moment", "1 day").alias("day"))

@@ -14,6 +14,7 @@ from salesmart.plans.schemas import RAW_SCHEMAS
 from salesmart.plans.star import RawTables
 from salesmart.sources import rest
 from salesmart.sources.files import read_column_json, read_csv_table, read_json_records
+from salesmart.sources.tables import keep_by_key
 from salesmart.sources.warehouse import Warehouse
 from tests.conftest import data_dir
 
@@ -57,6 +58,14 @@ def test_column_json(spark, tmp_path):
         ("0", "1", "2001"), ("0", "9", None), ("1", "02", None)]
 
 
+def test_join_with_a_table_kept_by_key_shuffles_the_other_side_only(spark):
+    kept = keep_by_key(spark.range(100).selectExpr("cast(id as string) as k", "id"), "k")
+    joined = spark.range(200).selectExpr("cast(id % 50 as string) as k").join(kept.hint("merge"), "k")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert joined.selectExpr("sum(id)").first()[0] == 4 * sum(range(50))
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("by_key_")]
+
+
 def test_fetch_json_retries_throttled_requests(monkeypatch):
     answers = iter([(429, ""), (503, ""), (200, '{"number_stores": 3}')])
     monkeypatch.setattr(rest, "_get", lambda *a, **k: next(answers))
