@@ -103,12 +103,13 @@ def start_sales_by_month(spark: SparkSession, source: str, products: DataFrame,
                          files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
     """Keep monthly sales, orders and units up to date as order files arrive.
 
-    Orders join the (static) product and date tables; the running totals are the
+    Orders join the (static) product and date tables; dates are stored by key at the start, so
+    that a micro-batch shuffles only its own orders. The running totals are the
     query's state, kept in the checkpoint across restarts. After every batch the full
     set of totals is published to ``table`` in the warehouse, replacing the previous one.
     """
     orders = clean_orders(read_order_files(spark, source, files_per_batch))
-    months = dates.select("date_uuid", "year", "month")
+    months = keep_by_key(dates.select("date_uuid", "year", "month"), "date_uuid")
     totals = (_priced(orders, products).join(months, "date_uuid")
               .groupBy("year", "month")
               .agg(F.sum("_sales").cast(rules.SALES_TYPE).alias("total_sales"),
