@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
@@ -45,21 +45,33 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType, multi_
 def read_column_json(spark: SparkSession, path: str, columns: Sequence[str], label: str = "row_label") -> DataFrame:
     """Column-oriented JSON: each file is ``{column: {row label: value}}``; one row per file and label.
 
-    Each file is read whole (so a file is one task and the work spreads by file count),
-    its two levels of objects are exploded into (file, column, label, value) cells, and
-    the cells are gathered back into rows by (file, label). Values arrive as text.
+    Each file is read whole, so a file is one task and the work spreads by file count. Its rows
+    are put together within that task: every column's cells are sorted by label and brought to
+    the same labels, so that nothing is shuffled. Values arrive as text.
     Columns missing from a file are null. A file that is not such an object stops the job,
     with its name.
     """
     cells_type = MapType(StringType(), MapType(StringType(), StringType()))
+    cell = "struct<key:string,value:string>"
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_file"), F.coalesce(F.from_json("value", cells_type), F.raise_error(
+        F.col("_metadata.file_path").alias("source_file"), F.coalesce(F.from_json("value", cells_type), F.raise_error(
             F.concat(F.lit("not column-oriented JSON: "), F.col("_metadata.file_path")))).alias("_m"))
-    cells = (files.select("_file", F.explode("_m").alias("_column", "_cells"))
-             .select("_file", "_column", F.explode("_cells").alias(label, "_value")))
-    return cells.groupBy("_file", label).agg(
-        *[F.max(F.when(F.col("_column") == F.lit(c), F.col("_value"))).alias(c) for c in columns]
-    ).withColumnRenamed("_file", "source_file")
+    labels = F.array_distinct(F.flatten(F.transform(F.map_values("_m"), lambda m: F.coalesce(F.map_keys(m), F.array().cast("array<string>")))))
+    blank = F.transform(F.sort_array(labels), lambda x: F.struct(x.alias("key"), F.lit(None).cast("string").alias("value")).cast(cell))
+    files = files.withColumn("_blank", blank)
+
+    def last_of_each_label(cells: Column) -> Column:
+        beside = F.arrays_zip(cells.alias("own"), F.slice(cells, 2, F.size(cells)).alias("next"))
+        return F.transform(F.filter(beside, lambda x: ~x["own"]["key"].eqNullSafe(x["next"]["key"])), lambda x: x["own"]["value"])
+
+    def values(column: str) -> Column:
+        # An empty cell for every label sorts before the label's own one, and is left where there is none.
+        found = F.flatten(F.transform(F.filter(F.map_entries("_m"), lambda e: (e["key"] == column) & e["value"].isNotNull()),
+                                      lambda e: F.map_entries(e["value"]).cast(f"array<{cell}>")))
+        return F.transform(F.array(F.sort_array(F.concat("_blank", found))), last_of_each_label)[0]
+
+    rows = F.arrays_zip(F.col("_blank.key").alias(label), *[values(c).alias(c) for c in columns])
+    return files.select("source_file", F.inline(rows))
 
 
 def read_jdbc_in_ranges(spark: SparkSession, url: str, table: str, column: str, partitions: int,

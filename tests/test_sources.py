@@ -58,6 +58,14 @@ def test_column_json(spark, tmp_path):
         ("0", "1", "2001"), ("0", "9", None), ("1", "02", None)]
 
 
+def test_column_json_rows_are_put_together_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"day": {"b": "1", "a": "2", "b": "3"}, "year": {"c": 4, "a": null}, "other": {"d": 1}, "no": null}')
+    df = read_column_json(spark, str(tmp_path), ["day", "year"])
+    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.row_label, r.day, r.year) for r in df.collect()) == [
+        ("a", "2", None), ("b", "3", None), ("c", None, "4"), ("d", None, None)]
+
+
 def test_join_with_a_table_kept_by_key_shuffles_the_other_side_only(spark):
     kept = keep_by_key(spark.range(100).selectExpr("cast(id as string) as k", "id"), "k")
     joined = spark.range(200).selectExpr("cast(id % 50 as string) as k").join(kept.hint("merge"), "k")
