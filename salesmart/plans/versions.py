@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.plans.schemas import DIMENSION_KEYS
@@ -13,6 +15,28 @@ from salesmart.sources.warehouse import Warehouse
 
 CHANGES = "star_changes"
 
+#: Bloom filters for joins of tables of any size. With 8 MB each, they let few of the other rows pass for tens of millions of keys.
+EARLY_FILTERS = {"spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+                 "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
+                 "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+                 "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(2**23),
+                 "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(2**23),
+                 "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**26),
+                 "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**26)}
+
+
+@contextmanager
+def early_filters(spark: SparkSession) -> Iterator[None]:
+    """Joins run within drop most rows without a partner before they are shuffled; the session's settings are as before afterwards."""
+    before = {key: spark.conf.get(key, None) for key in EARLY_FILTERS}
+    try:
+        for key, value in EARLY_FILTERS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
 
 def _marks(columns: list[str]) -> list[Column]:
     """Two hashes that tell rows apart by all their values; hashes alone would skip nulls."""
@@ -48,7 +72,9 @@ def table_changes(old: DataFrame, new: DataFrame, key: str | None) -> DataFrame:
     """
     columns, as_json = old.columns, lambda c: F.to_json(c, {"ignoreNullFields": "false"})
     path = scratch_path(old.sparkSession, "rows-left")
-    rows_left(old, new).write.parquet(path)
+    left = rows_left(old, new)
+    with early_filters(old.sparkSession):
+        left.write.parquet(path)
     left = old.sparkSession.read.parquet(path)
     none = F.lit(None).cast("string")
     alone = []

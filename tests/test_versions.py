@@ -6,7 +6,7 @@ import json
 import random
 from collections import Counter, defaultdict
 
-from salesmart.plans.versions import table_changes
+from salesmart.plans.versions import early_filters, rows_left, table_changes
 
 
 def plain_changes(old, new, keyed):
@@ -40,3 +40,21 @@ def test_changes_equal_those_of_plain_python(spark):
         expected = plain_changes(old, new, key)
         assert found == expected and (not key or any(k[0] == "changed" for k in expected))
     assert table_changes(spark.createDataFrame(old, schema), spark.createDataFrame(old[::-1], schema), "k").count() == 0
+
+
+def test_rows_that_did_not_change_are_dropped_before_the_shuffle(spark, tmp_path):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    tables = []
+    for name, changed in (("old", 3), ("new", 5)):
+        spark.range(500).selectExpr("id", f"id = {changed} as b").write.parquet(f"{tmp_path}/{name}")
+        tables.append(spark.read.parquet(f"{tmp_path}/{name}"))
+    spark.conf.set(limit, "-1")
+    try:
+        left = rows_left(*tables)
+        with early_filters(spark):
+            assert left._jdf.queryExecution().optimizedPlan().toString().count("might_contain") >= 2
+            assert sorted((r.side, r.row.id, r.row.b) for r in left.collect()) == [
+                ("new", 3, False), ("new", 5, True), ("old", 3, True), ("old", 5, False)]
+    finally:
+        spark.conf.set(limit, before)
