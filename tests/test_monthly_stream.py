@@ -82,3 +82,12 @@ def test_growing_state_lives_on_disk(spark, tmp_path):
     for progress in ("months", "orders"):
         assert "RocksDBStateStoreProvider" in (tmp_path / progress / "offsets" / "0").read_text()
     assert spark.conf.get(provider) == before
+
+
+def test_a_batch_of_new_orders_saves_its_own_changes_only(spark, tmp_path):
+    values = {"index": "id % 70", "level_0": "id"}
+    fields = [f"cast({values.get(f.name, 'null')} as {f.dataType.simpleString()}) as `{f.name}`" for f in RAW_SCHEMAS["orders_table"].fields]
+    spark.range(100).selectExpr(*fields).write.parquet(f"{tmp_path}/orders")
+    run_to_end(start_dedup_orders_ingest(spark, f"{tmp_path}/orders", f"{tmp_path}/fact", f"{tmp_path}/checkpoint"))
+    assert spark.read.parquet(f"{tmp_path}/fact").count() == 70
+    assert [*tmp_path.glob("checkpoint/state/0/*/*.changelog")] and not [*tmp_path.glob("checkpoint/state/0/*/1.zip")]
