@@ -42,6 +42,8 @@ LEAST_ESTIMATE = LEAST_PERCENT / 100 - 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
 REST_BITS = 512
 #: Shingles hashed at once.
 BLOCK = 4096
+#: Pairs estimated at once.
+PAIRS = 1000
 
 
 @lru_cache(maxsize=1)
@@ -94,8 +96,9 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _estimated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pairs in batches:
-        if len(pairs):
+    for batch in batches:
+        for at in range(0, len(batch), PAIRS):
+            pairs = batch.iloc[at:at + PAIRS]
             a, b = (np.frombuffer(b"".join(pairs[c]), dtype="<u2").reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
             estimate = estimate_similarity(a, b, pairs["size_a"].to_numpy(), pairs["size_b"].to_numpy())
             yield pairs.loc[estimate >= LEAST_ESTIMATE, ["a", "b"]]

@@ -8,6 +8,7 @@ mandatory trigrams, such as a run of hex digits, searches every text.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -117,9 +118,11 @@ def trigram_postings(docs: DataFrame, trigrams: Sequence[str], id_column: str, t
 
 def rule_candidates(postings: DataFrame, queries: dict[str, list[frozenset[str]]]) -> DataFrame:
     """Intersect postings: per document, the kinds of rule whose mandatory trigrams it holds."""
-    rows = [(kind, i, gram, len(grams)) for kind, alternatives in queries.items()
+    rows = [{"kind": kind, "alternative": i, "trigram": gram, "needed": len(grams)} for kind, alternatives in queries.items()
             for i, grams in enumerate(alternatives) for gram in sorted(grams)]
-    wanted = postings.sparkSession.createDataFrame(rows, "kind string, alternative int, trigram string, needed int")
+    # Read from one literal, as rows from a Python list would start Python workers on the executors.
+    wanted = postings.sparkSession.range(1).select(F.inline(F.from_json(
+        F.lit(json.dumps(rows)), "array<struct<kind:string,alternative:int,trigram:string,needed:int>>")))
     # The rules' own trigrams: a few rows per rule, whatever the corpus.
     return (postings.join(F.broadcast(wanted), "trigram")
             .groupBy("document", "kind", "alternative", "needed").agg(F.countDistinct("trigram").alias("held"))

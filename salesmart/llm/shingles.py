@@ -8,8 +8,8 @@ import numpy as np
 
 #: Words per shingle.
 WIDTH = 5
-#: Texts are worked on in groups of about this many bytes.
-CHUNK_BYTES = 2_000_000
+#: Texts are worked on in groups of about this many bytes, each of which takes some 50 bytes of memory meanwhile.
+CHUNK_BYTES = 500_000
 
 _random = np.random.default_rng(20)
 _letters = _random.integers(0, 2**64, 256, dtype=np.uint64)
